@@ -69,3 +69,47 @@ def coverage_report(master: DataFrame, raw_bars: DataFrame, freshness: DataFrame
         F.coalesce(F.col("downloaded"), F.lit(0)).cast("long").alias("downloaded"),
         F.coalesce(F.col("up_to_date"), F.lit(0)).cast("long").alias("up_to_date"),
     )
+
+
+# Reference SQL (DuckDB) over the landed tables, used by the tests.
+
+def _freshness_sql() -> str:
+    from pricelake.operators.load import VALID_BARS_SQL
+
+    return f"""
+SELECT country, ticker, max(date) AS last_date, max(date) = DATE '2026-11-30' AS fresh
+FROM ({VALID_BARS_SQL}) WHERE snapshot = 'new' GROUP BY country, ticker
+"""
+
+
+TICKER_FRESHNESS_SQL = _freshness_sql()
+
+COVERAGE_REPORT_SQL = f"""
+WITH markets AS (SELECT * FROM (VALUES ('Shanghai_Shenzhen'), ('Snp500_Ru1000'), ('TSX')) t(country)),
+active AS (SELECT country, count(*) AS active FROM symbol_master
+           WHERE ticker IS NOT NULL AND currently_use = 'yes' GROUP BY country),
+downloaded AS (SELECT country,
+                      count(DISTINCT replace(regexp_replace(ticker, '^\\s+|\\s+$', '', 'g'), '_', '.')) AS downloaded
+               FROM price_bars WHERE snapshot = 'new' GROUP BY country),
+fresh AS (SELECT country, count(*) FILTER (WHERE fresh) AS up_to_date FROM ({TICKER_FRESHNESS_SQL}) GROUP BY country)
+SELECT m.country, coalesce(a.active, 0)::BIGINT AS active,
+       CASE WHEN m.country = 'TSX' THEN 220 ELSE floor(coalesce(a.active, 0) * 9 / 10) END::BIGINT AS threshold,
+       coalesce(d.downloaded, 0)::BIGINT AS downloaded, coalesce(f.up_to_date, 0)::BIGINT AS up_to_date
+FROM markets m LEFT JOIN active a USING (country) LEFT JOIN downloaded d USING (country)
+LEFT JOIN fresh f USING (country)
+"""
+
+DROP_STALE_TICKERS_SQL = """
+WITH stock_data AS ({stock_data})
+SELECT * FROM stock_data
+WHERE ticker IN (SELECT ticker FROM stock_data GROUP BY ticker HAVING max(date) = DATE '2026-11-30')
+"""
+
+
+def _drop_stale_sql() -> str:
+    from pricelake.operators.load import STOCK_DATA_SQL
+
+    return DROP_STALE_TICKERS_SQL.format(stock_data=STOCK_DATA_SQL)
+
+
+DROP_STALE_TICKERS_SQL = _drop_stale_sql()

@@ -213,3 +213,75 @@ FROM (
   ) WHERE rn = 1
 )
 """
+
+
+def _with_stock_data(body: str) -> str:
+    from pricelake.operators.load import STOCK_DATA_SQL
+
+    return f"WITH stock_data AS ({STOCK_DATA_SQL}),\nmonthly AS ({MONTHLY_CHANGE_FROM_STOCK_DATA_SQL})\n{body}"
+
+
+MONTHLY_CHANGE_SQL = _with_stock_data("SELECT * FROM monthly")
+
+LATEST_N_MONTHLY_SQL = _with_stock_data("""
+SELECT * FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY ticker ORDER BY month_start_date DESC) AS INTEGER) AS "rank"
+  FROM monthly) WHERE "rank" <= 6
+""")
+
+LATEST_N_DAILY_SQL = _with_stock_data("""
+SELECT * FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS INTEGER) AS "rank"
+  FROM stock_data) WHERE "rank" <= 12
+""")
+
+TOP_MOVERS_SQL = _with_stock_data("""
+SELECT ticker, month_start_date, monthly_change_pct,
+       CAST(row_number() OVER (ORDER BY monthly_change_pct DESC, ticker) AS INTEGER) AS "rank"
+FROM monthly
+WHERE country = 'Shanghai_Shenzhen' AND month_start_date = DATE '2026-10-01' AND monthly_change_pct IS NOT NULL
+ORDER BY monthly_change_pct DESC, ticker LIMIT 10
+""")
+
+MARKET_MONTH_LEADERBOARD_SQL = _with_stock_data("""
+SELECT * FROM (
+  SELECT country, month_start_date, ticker, monthly_change_pct,
+         CAST(row_number() OVER (PARTITION BY country, month_start_date
+                                 ORDER BY monthly_change_pct DESC, ticker) AS INTEGER) AS "rank"
+  FROM monthly WHERE monthly_change_pct IS NOT NULL) WHERE "rank" <= 10
+""")
+
+PEAK_ROW_SQL = _with_stock_data("""
+SELECT ticker, month_start_date, monthly_change_pct FROM monthly
+WHERE monthly_change_pct IS NOT NULL
+ORDER BY monthly_change_pct DESC, month_start_date, ticker LIMIT 1
+""")
+
+MARKET_MONTHLY_BREADTH_SQL = _with_stock_data("""
+SELECT country, month_start_date,
+       count(*) FILTER (WHERE monthly_change_pct > 0) AS n_up,
+       count(*) FILTER (WHERE monthly_change_pct < 0) AS n_down,
+       count(*) FILTER (WHERE monthly_change_pct = 0) AS n_flat,
+       count(*) FILTER (WHERE monthly_change_pct IS NULL) AS n_null,
+       avg(monthly_change_pct) AS mean_pct
+FROM monthly GROUP BY country, month_start_date
+""")
+
+JOIN_DAILY_MONTHLY_SQL = _with_stock_data("""
+SELECT s.ticker, s.date, s.country, s.open, s.high, s.low, s.close, s.adj_close, s.volume,
+       m.month_start_date, m.monthly_close, m.prev_monthly_close, m.monthly_change_amt, m.monthly_change_pct
+FROM stock_data s JOIN monthly m
+  ON s.ticker = m.ticker AND date_trunc('month', s.date)::DATE = m.month_start_date
+""")
+
+MONTH_END_CLOSE_WITH_CHANGE_SQL = _with_stock_data("""
+SELECT s.ticker, s.date, s.close, m.monthly_change_pct
+FROM (SELECT *, max(date) OVER (PARTITION BY ticker, date_trunc('month', date)) AS last_date FROM stock_data) s
+JOIN monthly m ON s.ticker = m.ticker AND date_trunc('month', s.date)::DATE = m.month_start_date
+WHERE s.date = s.last_date
+""")
+
+SELECT_PRICES_SQL = _with_stock_data("""
+SELECT * FROM stock_data
+WHERE country = 'TSX' AND date >= DATE '2025-06-01' AND date <= DATE '2025-06-30'
+""")

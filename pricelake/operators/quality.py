@@ -203,3 +203,103 @@ def restatement_rate_by_market(report: DataFrame, diff_with_flag: DataFrame) ->
     n_restated = F.coalesce(F.col("n_restated"), F.lit(0)).cast("long")
     share = F.when(n_common > 0, n_restated / n_common)
     return out.select("country", n_common.alias("n_common"), n_restated.alias("n_restated"), share.alias("restated_share"))
+
+
+# Reference SQL (DuckDB) over the landed tables, used by the tests. The new
+# snapshot's cutoff is 2026-11-30 and tickers are flagged at two differences.
+
+def _qc_sql(body: str) -> str:
+    from pricelake.operators.load import VALID_BARS_SQL
+
+    return f"""
+WITH p AS ({VALID_BARS_SQL}),
+me AS (
+  SELECT snapshot, country, ticker, last_day(date) AS date, open, high, low, close FROM (
+    SELECT *, row_number() OVER (PARTITION BY snapshot, country, ticker, date_trunc('month', date)
+                                 ORDER BY date DESC, landed_at DESC, load_id DESC, line_no DESC) AS rn
+    FROM p WHERE close IS NOT NULL) WHERE rn = 1),
+presence AS (
+  SELECT country, replace(regexp_replace(ticker, '^\\s+|\\s+$', '', 'g'), '_', '.') AS ticker,
+         CASE WHEN bool_or(snapshot = 'new') AND bool_or(snapshot = 'old') THEN 'common'
+              WHEN bool_or(snapshot = 'new') THEN 'new_only' ELSE 'old_only' END AS presence
+  FROM price_bars GROUP BY 1, 2),
+n AS (SELECT * FROM me WHERE snapshot = 'new'
+      AND (country, ticker) IN (SELECT (country, ticker) FROM presence WHERE presence = 'common')),
+o AS (SELECT * FROM me WHERE snapshot = 'old'),
+judged AS (
+  SELECT n.country, n.ticker, n.date, n.open, n.high, n.low, n.close,
+         o.open AS old_open, o.high AS old_high, o.low AS old_low, o.close AS old_close,
+         o.date IS NOT NULL AS has_old,
+         CASE WHEN o.date IS NOT NULL AND n.open IS NOT DISTINCT FROM o.open AND n.high IS NOT DISTINCT FROM o.high
+                   AND n.low IS NOT DISTINCT FROM o.low AND n.close IS NOT DISTINCT FROM o.close THEN FALSE
+              WHEN n.date = DATE '2026-11-30' THEN FALSE
+              WHEN o.date IS NULL THEN TRUE
+              WHEN n.close IS NOT NULL AND o.close IS NOT NULL AND abs(n.close - o.close) < 0.01 THEN FALSE
+              ELSE TRUE END AS reported
+  FROM n LEFT JOIN o ON n.country = o.country AND n.ticker = o.ticker AND n.date = o.date),
+diff AS (SELECT * EXCLUDE (reported) FROM judged WHERE reported),
+report AS (
+  SELECT pr.country, pr.ticker, pr.presence,
+         CASE WHEN pr.presence = 'common' THEN coalesce(c.n, 0) ELSE 0 END::BIGINT AS n_diff,
+         pr.presence = 'common' AND coalesce(c.n, 0) >= 2 AS flagged
+  FROM presence pr LEFT JOIN (SELECT country, ticker, count(*) AS n FROM diff GROUP BY 1, 2) c
+    ON pr.country = c.country AND pr.ticker = c.ticker),
+markets AS (SELECT * FROM (VALUES ('Shanghai_Shenzhen'), ('Snp500_Ru1000'), ('TSX')) t(country))
+{body}
+"""
+
+
+SNAPSHOT_MONTH_ENDS_SQL = _qc_sql("SELECT * FROM me")
+
+SNAPSHOT_DIFF_SQL = _qc_sql("SELECT * EXCLUDE (has_old) FROM diff")
+
+SNAPSHOT_QC_REPORT_SQL = _qc_sql("SELECT * FROM report")
+
+FLAGGED_DIFF_ROWS_SQL = _qc_sql("""
+SELECT d.* EXCLUDE (has_old) FROM diff d JOIN report r USING (country, ticker) WHERE r.flagged
+""")
+
+CHANGED_ROWS_SQL = _qc_sql("""
+SELECT bar_id, country, ticker, date, open, high, low, close FROM p pn
+WHERE snapshot = 'new'
+  AND (country, ticker) IN (SELECT (country, ticker) FROM presence WHERE presence = 'common')
+  AND NOT EXISTS (
+    SELECT 1 FROM p po WHERE po.snapshot = 'old' AND po.country = pn.country AND po.ticker = pn.ticker
+      AND po.date = pn.date AND po.open IS NOT DISTINCT FROM pn.open AND po.high IS NOT DISTINCT FROM pn.high
+      AND po.low IS NOT DISTINCT FROM pn.low AND po.close IS NOT DISTINCT FROM pn.close)
+""")
+
+QC_SUMMARY_SQL = _qc_sql("""
+SELECT m.country,
+       count(r.ticker) FILTER (WHERE r.presence = 'new_only') AS n_new_only,
+       count(r.ticker) FILTER (WHERE r.presence = 'old_only') AS n_old_only,
+       count(r.ticker) FILTER (WHERE r.flagged) AS n_flagged,
+       coalesce(string_agg(r.ticker, ',' ORDER BY r.ticker) FILTER (WHERE r.presence = 'new_only'), '') AS new_only,
+       coalesce(string_agg(r.ticker, ',' ORDER BY r.ticker) FILTER (WHERE r.presence = 'old_only'), '') AS old_only,
+       coalesce(string_agg(r.ticker, ',' ORDER BY r.ticker) FILTER (WHERE r.flagged), '') AS flagged
+FROM markets m LEFT JOIN report r USING (country) GROUP BY m.country
+""")
+
+QC_FAILURE_LEDGER_SQL = _qc_sql("""
+SELECT m.country, count(r.ticker)::BIGINT AS n_failed,
+       m.country || '下载失败数量: ' || count(r.ticker)::VARCHAR
+         || coalesce(string_agg(chr(10) || r.ticker || ' download failed.', '' ORDER BY r.ticker), '') AS text
+FROM markets m LEFT JOIN (SELECT * FROM report WHERE flagged) r USING (country) GROUP BY m.country
+""")
+
+TICKER_DIFF_REPORT_SQL = _qc_sql("""
+SELECT country, ticker, count(*) AS n_diff, string_agg(strftime(date, '%Y-%m-%d'), ',' ORDER BY date) AS dates
+FROM diff GROUP BY country, ticker
+""")
+
+RESTATEMENT_RATE_BY_MARKET_SQL = _qc_sql("""
+, per AS (
+  SELECT r.country, r.ticker,
+         EXISTS (SELECT 1 FROM diff d WHERE d.country = r.country AND d.ticker = r.ticker AND d.has_old) AS restated
+  FROM report r WHERE r.presence = 'common')
+SELECT m.country, count(per.ticker)::BIGINT AS n_common,
+       count(per.ticker) FILTER (WHERE per.restated)::BIGINT AS n_restated,
+       CASE WHEN count(per.ticker) > 0
+            THEN (count(per.ticker) FILTER (WHERE per.restated)) / count(per.ticker) END AS restated_share
+FROM markets m LEFT JOIN per USING (country) GROUP BY m.country
+""")

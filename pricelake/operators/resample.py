@@ -117,3 +117,65 @@ def monthly_coverage_history(month_ends: DataFrame) -> DataFrame:
         F.count_if(F.col("month_start_date") == F.col("first_m")).alias("n_first"),
         F.count_if(F.col("month_start_date") == F.col("last_m")).alias("n_last"),
     )
+
+
+# Reference SQL (DuckDB) over the landed tables, used by the tests.
+
+def _with_stock_data(body: str) -> str:
+    from pricelake.operators.load import STOCK_DATA_SQL
+
+    return f"WITH stock_data AS ({STOCK_DATA_SQL})\n{body}"
+
+
+MONTH_END_LAST_VALID_BODY_SQL = """
+SELECT country, ticker, last_day(date) AS date, open, high, low, close, adj_close, volume FROM (
+  SELECT *, row_number() OVER (PARTITION BY country, ticker, date_trunc('month', date) ORDER BY date DESC) AS rn
+  FROM stock_data WHERE close IS NOT NULL) WHERE rn = 1
+"""
+
+MONTH_END_LAST_VALID_SQL = _with_stock_data(MONTH_END_LAST_VALID_BODY_SQL)
+
+MONTH_END_ASOF_SQL = _with_stock_data("""
+, bounds AS (
+  SELECT ticker, min(date) AS first_date, max(date) AS last_date FROM stock_data GROUP BY ticker),
+ends AS (
+  SELECT ticker, last_day(m)::DATE AS e FROM bounds,
+         generate_series(date_trunc('month', first_date)::DATE, last_date, INTERVAL 1 MONTH) AS g(m)
+  WHERE last_day(m) <= last_date)
+SELECT e.ticker, e.e AS date, s.country, s.open, s.high, s.low, s.close, s.adj_close, s.volume
+FROM ends e ASOF JOIN stock_data s ON e.ticker = s.ticker AND e.e >= s.date
+""")
+
+CLIP_HISTORY_SQL = _with_stock_data("""
+SELECT * FROM stock_data WHERE date >= DATE '1970-02-01' AND date <= DATE '2026-11-30'
+""")
+
+REQUIRE_MIN_HISTORY_SQL = _with_stock_data("""
+SELECT * FROM stock_data WHERE ticker IN (SELECT ticker FROM stock_data GROUP BY ticker HAVING count(*) >= 2)
+""")
+
+MONTHLY_GAPS_SQL = _with_stock_data("""
+, span AS (
+  SELECT ticker, date_trunc('month', min(date))::DATE AS first_m, date_trunc('month', max(date))::DATE AS last_m,
+         arg_max(country, date) AS country
+  FROM stock_data GROUP BY ticker),
+inside AS (
+  SELECT ticker, country, m::DATE AS month_start_date FROM span,
+         generate_series(first_m, last_m, INTERVAL 1 MONTH) AS g(m)
+  WHERE m > first_m AND m < last_m)
+SELECT ticker, country, month_start_date FROM inside i
+WHERE NOT EXISTS (SELECT 1 FROM stock_data s
+                  WHERE s.ticker = i.ticker AND date_trunc('month', s.date)::DATE = i.month_start_date)
+""")
+
+MONTHLY_COVERAGE_HISTORY_SQL = _with_stock_data(f"""
+, me AS ({MONTH_END_LAST_VALID_BODY_SQL}),
+rows AS (SELECT DISTINCT country, ticker, date_trunc('month', date)::DATE AS month_start_date FROM me),
+b AS (SELECT country, ticker, min(month_start_date) AS first_m, max(month_start_date) AS last_m
+      FROM rows GROUP BY country, ticker)
+SELECT r.country, r.month_start_date, count(*) AS n_tickers,
+       count(*) FILTER (WHERE r.month_start_date = b.first_m) AS n_first,
+       count(*) FILTER (WHERE r.month_start_date = b.last_m) AS n_last
+FROM rows r JOIN b USING (country, ticker)
+GROUP BY r.country, r.month_start_date
+""")

@@ -68,3 +68,33 @@ def fetch_plan(active: DataFrame, as_of: dt.date, start: dt.date = HISTORY_START
     return active.select(
         "country", "ticker", F.lit(period1).cast("long").alias("period1"), F.lit(period2).cast("long").alias("period2")
     )
+
+
+# Reference SQL (DuckDB) over the landed tables, used by the tests.
+
+UNIFIED_SYMBOL_MASTER_SQL = r"""
+SELECT country, ticker, currently_use, attr1, attr2, market_rank, row_no FROM (
+  SELECT country, regexp_replace(ticker, '^\s+|\s+$', '', 'g') AS ticker, currently_use, attr1, attr2,
+         market_rank, row_no,
+         row_number() OVER (PARTITION BY country, regexp_replace(ticker, '^\s+|\s+$', '', 'g') ORDER BY row_no) AS rn
+  FROM symbol_master WHERE ticker IS NOT NULL) WHERE rn = 1
+"""
+
+ACTIVE_SYMBOLS_SQL = f"SELECT * FROM ({UNIFIED_SYMBOL_MASTER_SQL}) WHERE currently_use = 'yes'"
+
+RESOLVE_SYMBOLS_SQL = r"""
+WITH req AS (SELECT DISTINCT replace(regexp_replace(ticker, '^\s+|\s+$', '', 'g'), '_', '.') AS ticker
+             FROM fetch_attempts),
+m AS (SELECT regexp_replace(ticker, '^\s+|\s+$', '', 'g') AS ticker, country, currently_use,
+             row_number() OVER (PARTITION BY regexp_replace(ticker, '^\s+|\s+$', '', 'g')
+                                ORDER BY market_rank, row_no) AS rn
+      FROM symbol_master WHERE ticker IS NOT NULL)
+SELECT r.ticker, m.country,
+       CASE WHEN m.ticker IS NULL THEN 'unknown' WHEN m.currently_use = 'yes' THEN 'active' ELSE 'inactive' END
+         AS status
+FROM req r LEFT JOIN m ON r.ticker = m.ticker AND m.rn = 1
+"""
+
+FETCH_PLAN_SQL = f"""
+SELECT country, ticker, 2678400::BIGINT AS period1, 1796083199::BIGINT AS period2 FROM ({ACTIVE_SYMBOLS_SQL})
+"""
