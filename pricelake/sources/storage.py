@@ -75,3 +75,25 @@ def read_published(spark: SparkSession, root: str, name: str, schema=None) -> Da
     if latest["format"] == "csv":
         reader = reader.option("header", "true")
     return reader.load(latest["path"])
+
+
+def publish_appended(base: DataFrame, additions: DataFrame, root: str, name: str) -> DataFrame:
+    """Publish ``base`` with ``additions`` appended, as one new committed version.
+
+    The base rows are written first and the additions are then appended to the
+    same uncommitted version folder, so existing rows are copied unchanged and
+    never merged or rewritten with the new ones. Readers see both or neither.
+    """
+    spark = base.sparkSession
+    version = _new_version()
+    data_path = f"{table_root(root, name)}/v={version}"
+    base.write.mode("error").parquet(data_path)
+    additions.select(*base.columns).write.mode("append").parquet(data_path)
+    commit = spark.range(1).select(
+        F.lit(version).alias("version"),
+        F.lit(data_path).alias("path"),
+        F.lit("parquet").alias("format"),
+        F.current_timestamp().alias("committed_at"),
+    )
+    commit.coalesce(1).write.mode("error").json(f"{table_root(root, name)}/_commits/v={version}")
+    return read_published(spark, root, name, schema=base.schema).select(*base.columns)
