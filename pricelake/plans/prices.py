@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.config import warehouse_dir
-from pricelake.operators import load, monthly, resample
+from pricelake.operators import charts, load, monthly, resample
 from pricelake.sources.landed import read_landed
 from pricelake.sources.storage import publish
 
@@ -101,3 +101,13 @@ def month_end_close_with_change(spark: SparkSession, source_dir: str) -> DataFra
 def select_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily TSX prices of June 2025."""
     return monthly.select_prices(stock_data(spark, source_dir), country="TSX", year=2025, month=6)
+
+
+def ranking_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bars of the headline ranking: value, two-decimal label and colour per ticker."""
+    return charts.ranking_data(top_movers(spark, source_dir))
+
+
+def series_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trend lines of each ticker's latest monthly changes."""
+    return charts.series_data(latest_n_monthly(spark, source_dir))

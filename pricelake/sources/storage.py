@@ -97,3 +97,39 @@ def publish_appended(base: DataFrame, additions: DataFrame, root: str, name: str
     )
     commit.coalesce(1).write.mode("error").json(f"{table_root(root, name)}/_commits/v={version}")
     return read_published(spark, root, name, schema=base.schema).select(*base.columns)
+
+
+class VersionWriter:
+    """Write several DataFrames as parts of one new version of a table, then commit it.
+
+    Each part goes to its own sub-folder, so parts may be written by
+    concurrent Spark jobs without sharing a job-commit folder. Nothing is
+    visible to readers until ``commit``; a run that stops before it leaves
+    only an uncommitted folder.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str, schema: str):
+        self.spark = spark
+        self.root = root
+        self.name = name
+        self.schema = schema
+        self.version = _new_version()
+        self.data_path = f"{table_root(root, name)}/v={self.version}"
+        self.written = False
+
+    def append(self, df: DataFrame, part: str) -> None:
+        df.write.mode("error").parquet(f"{self.data_path}/part={part}")
+        self.written = True
+
+    def commit(self) -> DataFrame:
+        if not self.written:
+            self.spark.createDataFrame([], self.schema).write.mode("error").parquet(f"{self.data_path}/part=none")
+        commit = self.spark.range(1).select(
+            F.lit(self.version).alias("version"),
+            F.lit(self.data_path).alias("path"),
+            F.lit("parquet").alias("format"),
+            F.current_timestamp().alias("committed_at"),
+        )
+        commit.coalesce(1).write.mode("error").json(f"{table_root(self.root, self.name)}/_commits/v={self.version}")
+        names = [f.name for f in self.spark.createDataFrame([], self.schema).schema.fields]
+        return read_published(self.spark, self.root, self.name).select(*names)
