@@ -27,15 +27,27 @@ def read_landed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a folder, on whatever file system holds it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath).isDirectory()
+
+
 def stream_landed(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The same table read as a file stream: new files become new rows.
 
     The schema is taken from the files already there, so the stream does not
-    infer it again on every restart.
+    infer it again on every restart. A table landed as a single file is
+    streamed from its folder, filtered to that file name.
     """
     path = table_path(source_dir, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    folder, _, file_name = path.rpartition("/")
+    return reader.option("pathGlobFilter", file_name).parquet(folder)
