@@ -196,6 +196,24 @@ def select_prices(bars: DataFrame, country: str | None = None, year: int | None
     return bars.where(cond)
 
 
+def monthly_volume_peak(bars: DataFrame) -> DataFrame:
+    """Per ticker and year, the month with the greatest total daily volume.
+
+    Months whose bars all lack a volume are not candidates; ties go to the
+    earlier month. Two keyed aggregations, each combined map-side.
+    """
+    per_month = bars.where(F.col("volume").isNotNull()).groupBy(
+        "ticker", month_start("date").alias("month_start_date")
+    ).agg(F.sum("volume").alias("month_volume"), F.max_by("country", "date").alias("country"))
+    best = per_month.groupBy("ticker", F.year("month_start_date").alias("year")).agg(
+        F.max_by(F.struct("month_start_date", "month_volume", "country"),
+                 F.struct(F.col("month_volume"), F.negative(F.unix_date("month_start_date")))).alias("b")
+    )
+    return best.select("ticker", F.col("b.country").alias("country"), "year",
+                       F.col("b.month_start_date").alias("month_start_date"),
+                       F.col("b.month_volume").alias("month_volume"))
+
+
 # Reference SQL (DuckDB); ``stock_data`` is the keyed daily table.
 
 MONTHLY_CHANGE_FROM_STOCK_DATA_SQL = """
@@ -285,3 +303,15 @@ SELECT_PRICES_SQL = _with_stock_data("""
 SELECT * FROM stock_data
 WHERE country = 'TSX' AND date >= DATE '2025-06-01' AND date <= DATE '2025-06-30'
 """)
+
+MONTHLY_VOLUME_PEAK_SQL = _with_stock_data("""
+, per_month AS (
+  SELECT ticker, date_trunc('month', date)::DATE AS month_start_date, sum(volume)::BIGINT AS month_volume,
+         arg_max(country, date) AS country
+  FROM stock_data WHERE volume IS NOT NULL GROUP BY ticker, date_trunc('month', date)::DATE)
+SELECT ticker, country, year, month_start_date, month_volume FROM (
+  SELECT *, year(month_start_date)::INTEGER AS year,
+         row_number() OVER (PARTITION BY ticker, year(month_start_date)
+                            ORDER BY month_volume DESC, month_start_date) AS rn
+  FROM per_month) WHERE rn = 1
+""")

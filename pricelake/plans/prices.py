@@ -111,3 +111,8 @@ def ranking_data(spark: SparkSession, source_dir: str) -> DataFrame:
 def series_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trend lines of each ticker's latest monthly changes."""
     return charts.series_data(latest_n_monthly(spark, source_dir))
+
+
+def monthly_volume_peak(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each ticker's busiest month of every year by total traded volume."""
+    return monthly.monthly_volume_peak(stock_data(spark, source_dir))
