@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelake.config import warehouse_dir
+from pricelake.config import checkpoint_dir, warehouse_dir
 from pricelake.operators import charts, load, monthly, resample
 from pricelake.sources.landed import read_landed
 from pricelake.sources.storage import publish
@@ -23,6 +23,17 @@ def stock_data(spark: SparkSession, source_dir: str) -> DataFrame:
     return load.load_stock_data(read_landed(spark, source_dir, "price_bars"))
 
 
+def stock_data_once(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The keyed daily table computed once and checkpointed, for jobs that read it twice.
+
+    Both reads then scan the checkpoint files instead of re-running the load
+    and its shuffle; the checkpoint sits in the shared checkpoint folder, so it
+    survives the loss of executors.
+    """
+    checkpoint_dir(spark)
+    return stock_data(spark, source_dir).checkpoint()
+
+
 def monthly_change(spark: SparkSession, source_dir: str) -> DataFrame:
     return monthly.build_monthly_change(stock_data(spark, source_dir))
 
@@ -89,12 +100,12 @@ def approx_distinct_tickers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def join_daily_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
-    bars = stock_data(spark, source_dir)
+    bars = stock_data_once(spark, source_dir)
     return monthly.join_daily_monthly(bars, monthly.build_monthly_change(bars))
 
 
 def month_end_close_with_change(spark: SparkSession, source_dir: str) -> DataFrame:
-    bars = stock_data(spark, source_dir)
+    bars = stock_data_once(spark, source_dir)
     return monthly.month_end_close_with_change(bars, monthly.build_monthly_change(bars))
 
 
