@@ -36,3 +36,11 @@ def test_no_single_partition_exchange_on_bars(spark):
 def test_scan_reads_only_needed_columns(spark):
     plan = _plan(ledgers.report_calendar(spark, data_dir("sf0.01")))
     assert "ReadSchema: struct<ledger_id:bigint,written_at:timestamp>" in plan
+
+
+def test_top_n_is_limited_before_the_shuffle(spark):
+    source = data_dir("sf0.01")
+    for df in (prices.market_month_leaderboard(spark, source), prices.latest_n_monthly(spark, source),
+               prices.latest_n_daily(spark, source)):
+        assert "WindowGroupLimit" in _plan(df)
+    assert "TakeOrderedAndProject" in _plan(prices.top_movers(spark, source))
