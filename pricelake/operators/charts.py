@@ -68,7 +68,7 @@ def chart_points(rows: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the landed tables, used by the tests. DuckDB's
+# DuckDB SQL stating each result over the landed tables, used by the tests. DuckDB's
 # printf rounds the exact binary value, ties to even, as the labels require.
 
 def _ranking_sql() -> str:

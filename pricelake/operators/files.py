@@ -161,7 +161,7 @@ def price_load_stats(manifest: DataFrame) -> DataFrame:
     return loaded.rollup("country").agg(F.count("*").alias("n_files"), F.sum("n_rows").cast("long").alias("n_rows"))
 
 
-# Reference SQL (DuckDB) over the landed tables, used by the tests. DuckDB has
+# DuckDB SQL stating each result over the landed tables, used by the tests. DuckDB has
 # no GBK decoder, so these hold for tables whose non-UTF-8 files are not GBK
 # text with rows; the tests compare on such tables.
 

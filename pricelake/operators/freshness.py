@@ -71,7 +71,7 @@ def coverage_report(master: DataFrame, raw_bars: DataFrame, freshness: DataFrame
     )
 
 
-# Reference SQL (DuckDB) over the landed tables, used by the tests.
+# DuckDB SQL stating each result over the landed tables, used by the tests.
 
 def _freshness_sql() -> str:
     from pricelake.operators.load import VALID_BARS_SQL

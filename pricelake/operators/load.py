@@ -92,7 +92,7 @@ def duplicate_bar_audit(raw: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the landed tables, used by the tests.
+# DuckDB SQL stating each result over the landed tables, used by the tests.
 
 PARSED_BARS_SQL = r"""
 SELECT bar_id, load_id, snapshot, country,

@@ -214,7 +214,7 @@ def monthly_volume_peak(bars: DataFrame) -> DataFrame:
                        F.col("b.month_volume").alias("month_volume"))
 
 
-# Reference SQL (DuckDB); ``stock_data`` is the keyed daily table.
+# DuckDB SQL stating each result; ``stock_data`` is the keyed daily table.
 
 MONTHLY_CHANGE_FROM_STOCK_DATA_SQL = """
 SELECT ticker, country, month_start_date, monthly_close, prev_monthly_close,

@@ -205,7 +205,7 @@ def restatement_rate_by_market(report: DataFrame, diff_with_flag: DataFrame) ->
     return out.select("country", n_common.alias("n_common"), n_restated.alias("n_restated"), share.alias("restated_share"))
 
 
-# Reference SQL (DuckDB) over the landed tables, used by the tests. The new
+# DuckDB SQL stating each result over the landed tables, used by the tests. The new
 # snapshot's cutoff is 2026-11-30 and tickers are flagged at two differences.
 
 def _qc_sql(body: str) -> str:

@@ -119,7 +119,7 @@ def monthly_coverage_history(month_ends: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the landed tables, used by the tests.
+# DuckDB SQL stating each result over the landed tables, used by the tests.
 
 def _with_stock_data(body: str) -> str:
     from pricelake.operators.load import STOCK_DATA_SQL

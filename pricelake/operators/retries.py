@@ -74,7 +74,7 @@ def attempt_outcome_summary(attempts: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the landed tables, used by the tests.
+# DuckDB SQL stating each result over the landed tables, used by the tests.
 
 RETRY_WORKLIST_SQL = """
 WITH per AS (

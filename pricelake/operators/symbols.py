@@ -70,7 +70,7 @@ def fetch_plan(active: DataFrame, as_of: dt.date, start: dt.date = HISTORY_START
     )
 
 
-# Reference SQL (DuckDB) over the landed tables, used by the tests.
+# DuckDB SQL stating each result over the landed tables, used by the tests.
 
 UNIFIED_SYMBOL_MASTER_SQL = r"""
 SELECT country, ticker, currently_use, attr1, attr2, market_rank, row_no FROM (

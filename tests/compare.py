@@ -1,4 +1,4 @@
-"""Compare a Spark result with reference SQL run by DuckDB over the same Parquet tables."""
+"""Compare a Spark result with DuckDB SQL, run over the same Parquet tables, that states it."""
 
 from __future__ import annotations
 
