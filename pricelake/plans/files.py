@@ -9,7 +9,7 @@ from pricelake.operators import files
 from pricelake.plans.prices import stock_data
 from pricelake.sources.landed import read_landed
 from pricelake.sources.price_files import write_csv_tree
-from pricelake.sources.storage import publish
+from pricelake.sources.storage import publish, publish_together
 
 
 def file_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -24,8 +24,11 @@ def load_price_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     landed = read_landed(spark, source_dir, "price_files")
     root = warehouse_dir(spark)
-    publish(files.price_file_manifest(landed), root, "price_file_manifest")
-    return publish(files.load_price_files(landed), root, "price_file_bars", partition_by=("country",))
+    _, bars = publish_together(root, [
+        (files.price_file_manifest(landed), "price_file_manifest", ()),
+        (files.load_price_files(landed), "price_file_bars", ("country",)),
+    ])
+    return bars
 
 
 def price_file_manifest(spark: SparkSession, source_dir: str) -> DataFrame:

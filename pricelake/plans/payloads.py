@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.config import warehouse_dir
+from pricelake.config import checkpoint_dir, warehouse_dir
 from pricelake.operators import load, payloads
 from pricelake.sources.landed import read_landed
 from pricelake.sources.price_files import write_csv_tree
-from pricelake.sources.storage import publish
+from pricelake.sources.storage import publish, publish_together
 
 
 def classify_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -29,24 +28,22 @@ def ingested_month_ends(spark: SparkSession, source_dir: str) -> DataFrame:
 def quote_payload_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ingest the fallback feed and publish everything the run decided.
 
-    Each body is parsed once and kept (memory, spilling to disk) for the four
-    outputs: every payload's status (the quarantine of unusable responses),
-    the tickers with no usable payload as download failures, one month-end CSV
-    file per market and ticker, and the month-end rows, which are returned.
-    A lost executor only recomputes its own partitions of the parse.
+    Each body is parsed once, into a checkpoint in the shared checkpoint
+    folder, and the four outputs are read from it: every payload's status (the
+    quarantine of unusable responses), the tickers with no usable payload as
+    download failures, the month-end rows (returned), and one month-end CSV
+    file per market and ticker. The first three are written concurrently.
     """
     root = warehouse_dir(spark)
-    parsed = payloads.parsed_payloads(read_landed(spark, source_dir, "quote_payloads"))
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        publish(parsed.select("payload_id", "ticker", "country", "status"), root, "payload_status")
-        failures = payloads.tickers_without_ok_payload(parsed).withColumn("reason", F.lit("download failed"))
-        publish(failures, root, "payload_download_failures")
-        month_ends = publish(payloads.quote_payload_ingest(parsed), root, "payload_month_ends",
-                             partition_by=("country",))
-        publish(write_csv_tree(month_ends, f"{root}/payload_csv"), root, "payload_csv_files")
-    finally:
-        parsed.unpersist()
+    checkpoint_dir(spark)
+    parsed = payloads.parsed_payloads(read_landed(spark, source_dir, "quote_payloads")).checkpoint()
+    failures = payloads.tickers_without_ok_payload(parsed).withColumn("reason", F.lit("download failed"))
+    _, _, month_ends = publish_together(root, [
+        (parsed.select("payload_id", "ticker", "country", "status"), "payload_status", ()),
+        (failures, "payload_download_failures", ()),
+        (payloads.quote_payload_ingest(parsed), "payload_month_ends", ("country",)),
+    ])
+    publish(write_csv_tree(month_ends, f"{root}/payload_csv"), root, "payload_csv_files")
     return month_ends
 
 

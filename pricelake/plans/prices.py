@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricelake.config import checkpoint_dir, warehouse_dir
 from pricelake.operators import charts, load, monthly, resample
 from pricelake.sources.landed import read_landed
-from pricelake.sources.storage import publish
+from pricelake.sources.storage import publish, publish_together
 
 # The reporting date the price jobs run for, and the market and month of the
 # headline ranking.
@@ -47,8 +47,11 @@ def load_stock_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     raw = read_landed(spark, source_dir, "price_bars")
     root = warehouse_dir(spark)
-    publish(load.bar_parse_rejects(raw), root, "bar_parse_rejects")
-    return publish(load.load_stock_data(raw), root, "stock_data", partition_by=("country",))
+    _, table = publish_together(root, [
+        (load.bar_parse_rejects(raw), "bar_parse_rejects", ()),
+        (load.load_stock_data(raw), "stock_data", ("country",)),
+    ])
+    return table
 
 
 def bar_parse_rejects(spark: SparkSession, source_dir: str) -> DataFrame:

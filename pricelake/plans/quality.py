@@ -15,7 +15,7 @@ from pricelake.config import checkpoint_dir, cutoff_for, report_month_label, war
 from pricelake.operators import freshness, load, quality, resample
 from pricelake.plans.prices import AS_OF, stock_data
 from pricelake.sources.landed import read_landed
-from pricelake.sources.storage import publish
+from pricelake.sources.storage import publish, publish_together
 
 OLD_AS_OF = dt.date(2026, 10, 15)
 CUTOFF = cutoff_for(AS_OF)
@@ -53,12 +53,13 @@ def snapshot_qc_report(spark: SparkSession, source_dir: str) -> DataFrame:
     qc = SnapshotComparison(spark, source_dir, reuse=True)
     root = warehouse_dir(spark)
     label = F.lit(report_month_label(AS_OF)).alias("report_month")
-    report = publish(qc.report.select("*", label), root, "qc_ticker_report", partition_by=("report_month",))
-    publish(quality.qc_summary(qc.report).select("*", label), root, "qc_summary", partition_by=("report_month",))
-    publish(quality.flagged_diff_rows(qc.diff, qc.report).select("*", label), root, "qc_flagged_diff",
-            partition_by=("report_month",))
-    publish(quality.qc_failure_ledger(qc.report).select("*", label), root, "qc_failure_ledger",
-            partition_by=("report_month",))
+    month = ("report_month",)
+    report, _, _, _ = publish_together(root, [
+        (qc.report.select("*", label), "qc_ticker_report", month),
+        (quality.qc_summary(qc.report).select("*", label), "qc_summary", month),
+        (quality.flagged_diff_rows(qc.diff, qc.report).select("*", label), "qc_flagged_diff", month),
+        (quality.qc_failure_ledger(qc.report).select("*", label), "qc_failure_ledger", month),
+    ])
     return report.drop("report_month")
 
 
@@ -112,8 +113,10 @@ def coverage_report(spark: SparkSession, source_dir: str) -> DataFrame:
     report = freshness.coverage_report(read_landed(spark, source_dir, "symbol_master"), raw, fresh)
     root = warehouse_dir(spark)
     label = F.lit(report_month_label(AS_OF)).alias("report_month")
-    publish(fresh.select("*", label), root, "ticker_freshness", partition_by=("report_month",))
-    out = publish(report.select("*", label), root, "coverage_report", partition_by=("report_month",))
+    _, out = publish_together(root, [
+        (fresh.select("*", label), "ticker_freshness", ("report_month",)),
+        (report.select("*", label), "coverage_report", ("report_month",)),
+    ])
     return out.drop("report_month")
 
 

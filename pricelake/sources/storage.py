@@ -1,19 +1,25 @@
 """Published tables: each write is a new version, made visible by a commit record.
 
 A version is written to its own folder. Only after Spark's job commit has moved
-every file into place is a one-row commit record written under ``_commits``.
+every file into place is a small JSON commit record written under
+``_commits``, first to a hidden temporary name and then renamed into place.
 Readers take the newest committed version, so they never see a half-written
 table, a rerun simply commits an identical new version, and a job stopped
 half-way leaves an uncommitted folder that no reader looks at.
+
+Commit records are written and listed through the Hadoop file system of the
+table's path (local, HDFS, object stores), so a publish costs one Spark job:
+the data write.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+import json
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def _new_version() -> str:
@@ -24,6 +30,33 @@ def table_root(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _commit(spark: SparkSession, root: str, name: str, version: str, data_path: str, file_format: str) -> None:
+    """Write the commit record of ``version``: hidden temporary file, then rename."""
+    record = json.dumps({
+        "version": version,
+        "path": data_path,
+        "format": file_format,
+        "committed_at": _dt.datetime.now(_dt.timezone.utc).isoformat(),
+    })
+    commits = f"{table_root(root, name)}/_commits"
+    fs, final = _fs(spark, f"{commits}/{version}.json")
+    jvm = spark.sparkContext._jvm
+    staging = jvm.org.apache.hadoop.fs.Path(f"{commits}/.{version}.json.tmp")
+    out = fs.create(staging, True)
+    try:
+        out.write(bytearray(record.encode("utf-8")))
+    finally:
+        out.close()
+    if not fs.rename(staging, final):
+        raise OSError(f"could not commit version {version} of table {name}")
+
+
 def publish(
     df: DataFrame,
     root: str,
@@ -32,7 +65,6 @@ def publish(
     file_format: str = "parquet",
 ) -> DataFrame:
     """Write ``df`` as a new committed version of table ``name``; return it read back."""
-    spark = df.sparkSession
     version = _new_version()
     data_path = f"{table_root(root, name)}/v={version}"
     writer = df.write.mode("error").format(file_format)
@@ -41,27 +73,36 @@ def publish(
     if file_format == "csv":
         writer = writer.option("header", "true")
     writer.save(data_path)
-    commit = spark.range(1).select(
-        F.lit(version).alias("version"),
-        F.lit(data_path).alias("path"),
-        F.lit(file_format).alias("format"),
-        F.current_timestamp().alias("committed_at"),
-    )
-    commit.coalesce(1).write.mode("error").json(f"{table_root(root, name)}/_commits/v={version}")
-    return read_published(spark, root, name, schema=df.schema).select(*df.columns)
+    _commit(df.sparkSession, root, name, version, data_path, file_format)
+    return _read_version(df.sparkSession, data_path, file_format, df.schema).select(*df.columns)
 
 
 def latest_version(spark: SparkSession, root: str, name: str) -> dict | None:
     """The newest commit record of a table, or None when nothing is committed."""
-    commits_path = f"{table_root(root, name)}/_commits"
+    fs, commits = _fs(spark, f"{table_root(root, name)}/_commits")
+    if not fs.exists(commits):
+        return None
+    names = [s.getPath().getName() for s in fs.listStatus(commits)]
+    versions = sorted(n for n in names if n.endswith(".json") and not n.startswith("."))
+    if not versions:
+        return None
+    stream = fs.open(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(commits, versions[-1]))
     try:
-        commits = spark.read.schema("version STRING, path STRING, format STRING").json(commits_path)
-        row = commits.orderBy(F.col("version").desc()).select("version", "path", "format").first()
-    except Exception as exc:  # an absent table is an expected state
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-    return None if row is None else row.asDict()
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        text = reader.readLine()
+    finally:
+        stream.close()
+    return json.loads(text)
+
+
+def _read_version(spark: SparkSession, data_path: str, file_format: str, schema=None) -> DataFrame:
+    reader = spark.read.format(file_format)
+    if schema is not None:
+        reader = reader.schema(schema)
+    if file_format == "csv":
+        reader = reader.option("header", "true")
+    return reader.load(data_path)
 
 
 def read_published(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame:
@@ -69,12 +110,7 @@ def read_published(spark: SparkSession, root: str, name: str, schema=None) -> Da
     latest = latest_version(spark, root, name)
     if latest is None:
         raise FileNotFoundError(f"table {name} has no committed version under {root}")
-    reader = spark.read.format(latest["format"])
-    if schema is not None:
-        reader = reader.schema(schema)
-    if latest["format"] == "csv":
-        reader = reader.option("header", "true")
-    return reader.load(latest["path"])
+    return _read_version(spark, latest["path"], latest["format"], schema)
 
 
 def publish_appended(base: DataFrame, additions: DataFrame, root: str, name: str) -> DataFrame:
@@ -89,14 +125,8 @@ def publish_appended(base: DataFrame, additions: DataFrame, root: str, name: str
     data_path = f"{table_root(root, name)}/v={version}"
     base.write.mode("error").parquet(data_path)
     additions.select(*base.columns).write.mode("append").parquet(data_path)
-    commit = spark.range(1).select(
-        F.lit(version).alias("version"),
-        F.lit(data_path).alias("path"),
-        F.lit("parquet").alias("format"),
-        F.current_timestamp().alias("committed_at"),
-    )
-    commit.coalesce(1).write.mode("error").json(f"{table_root(root, name)}/_commits/v={version}")
-    return read_published(spark, root, name, schema=base.schema).select(*base.columns)
+    _commit(spark, root, name, version, data_path, "parquet")
+    return _read_version(spark, data_path, "parquet", base.schema).select(*base.columns)
 
 
 class VersionWriter:
@@ -124,12 +154,19 @@ class VersionWriter:
     def commit(self) -> DataFrame:
         if not self.written:
             self.spark.createDataFrame([], self.schema).write.mode("error").parquet(f"{self.data_path}/part=none")
-        commit = self.spark.range(1).select(
-            F.lit(self.version).alias("version"),
-            F.lit(self.data_path).alias("path"),
-            F.lit("parquet").alias("format"),
-            F.current_timestamp().alias("committed_at"),
-        )
-        commit.coalesce(1).write.mode("error").json(f"{table_root(self.root, self.name)}/_commits/v={self.version}")
+        _commit(self.spark, self.root, self.name, self.version, self.data_path, "parquet")
         names = [f.name for f in self.spark.createDataFrame([], self.schema).schema.fields]
-        return read_published(self.spark, self.root, self.name).select(*names)
+        return _read_version(self.spark, self.data_path, "parquet").select(*names)
+
+
+def publish_together(root: str, tables: list[tuple[DataFrame, str, tuple[str, ...]]]) -> list[DataFrame]:
+    """Publish independent tables of one job as concurrent Spark jobs; return them read back in order.
+
+    Each entry is (DataFrame, table name, partition columns). The writes are
+    separate jobs, so the scheduler can run their tasks side by side.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        futures = [pool.submit(publish, df, root, name, parts) for df, name, parts in tables]
+        return [f.result() for f in futures]
