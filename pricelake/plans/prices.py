@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.config import checkpoint_dir, warehouse_dir
-from pricelake.operators import charts, load, monthly, resample
+from pricelake.operators import charts, load, monthly
 from pricelake.sources.landed import read_landed
 from pricelake.sources.storage import publish, publish_together
 
