@@ -20,9 +20,13 @@ def col_or_name(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The characters Java's \s matches: blank, tab, newline, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
+
 def trim_space(c: Column | str) -> Column:
-    """Remove white space (blanks, tabs, line breaks) at both ends."""
-    return F.regexp_replace(col_or_name(c), r"^\s+|\s+$", "")
+    """Remove white space (blanks, tabs, line breaks) at both ends, without a regular expression."""
+    return F.btrim(col_or_name(c), F.lit(WHITE_SPACE))
 
 
 def canonical_ticker(c: Column | str) -> Column:
