@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricelake.config import checkpoint_dir, warehouse_dir
+from pricelake.functions.columns import canonical_ticker
 from pricelake.operators import charts, load, monthly
 from pricelake.sources.landed import read_landed
 from pricelake.sources.storage import publish, publish_together
@@ -78,8 +80,38 @@ def latest_n_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return monthly.latest_n(stock_data(spark, source_dir), 12, "date")
 
 
+def _market_lines(spark: SparkSession, source_dir: str, market: str, first: str | None, before: str) -> DataFrame:
+    """Landed lines that can decide a market's keyed rows dated before ``before`` (yyyy-MM).
+
+    Two exact cuts reach the Parquet scan: valid date texts compare as strings
+    like their dates, so ``date_text < before`` (and ``>= first``) keeps every
+    line of those months; and only tickers with some line in ``market`` can
+    have a winner there, so other tickers are dropped by a semi-join on the
+    small set of the market's tickers.
+    """
+    raw = read_landed(spark, source_dir, "price_bars")
+    dated = raw.where(F.col("date_text") < F.lit(before))
+    if first is not None:
+        dated = dated.where(F.col("date_text") >= F.lit(first))
+    in_market = dated.where(F.col("country") == market).select(canonical_ticker("ticker").alias("ticker_key")).distinct()
+    keyed = dated.withColumn("ticker_key", canonical_ticker("ticker"))
+    return keyed.join(in_market, "ticker_key", "left_semi").drop("ticker_key")
+
+
+def _month_label(d: dt.date) -> str:
+    return f"{d.year:04d}-{d.month:02d}"
+
+
+def _next_month(d: dt.date) -> dt.date:
+    return dt.date(d.year + (d.month == 12), d.month % 12 + 1, 1)
+
+
 def top_movers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return monthly.top_movers(monthly_change(spark, source_dir), TOP_MOVERS_MARKET, TOP_MOVERS_MONTH)
+    """The ten largest gains of the headline market and month, reading only the lines that decide them."""
+    month = dt.date.fromisoformat(TOP_MOVERS_MONTH)
+    lines = _market_lines(spark, source_dir, TOP_MOVERS_MARKET, None, _month_label(_next_month(month)))
+    changes = monthly.build_monthly_change(load.load_stock_data(lines))
+    return monthly.top_movers(changes, TOP_MOVERS_MARKET, TOP_MOVERS_MONTH)
 
 
 def market_month_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -113,8 +145,10 @@ def month_end_close_with_change(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def select_prices(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Daily TSX prices of June 2025."""
-    return monthly.select_prices(stock_data(spark, source_dir), country="TSX", year=2025, month=6)
+    """Daily TSX prices of June 2025, reading only June 2025 lines of tickers seen on TSX."""
+    month = dt.date(2025, 6, 1)
+    lines = _market_lines(spark, source_dir, "TSX", _month_label(month), _month_label(_next_month(month)))
+    return monthly.select_prices(load.load_stock_data(lines), country="TSX", year=2025, month=6)
 
 
 def ranking_data(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -44,3 +44,10 @@ def test_top_n_is_limited_before_the_shuffle(spark):
                prices.latest_n_daily(spark, source)):
         assert "WindowGroupLimit" in _plan(df)
     assert "TakeOrderedAndProject" in _plan(prices.top_movers(spark, source))
+
+
+def test_headline_ranking_reads_only_deciding_lines(spark):
+    plan = _plan(prices.top_movers(spark, data_dir("sf0.01")))
+    assert "LessThan(date_text,2026-11)" in plan
+    plan = _plan(prices.select_prices(spark, data_dir("sf0.01")))
+    assert "GreaterThanOrEqual(date_text,2025-06)" in plan and "LessThan(date_text,2025-07)" in plan
