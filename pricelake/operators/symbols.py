@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.config import HISTORY_START, cutoff_for
+from pricelake.config import HISTORY_START, MARKETS, cutoff_for
 from pricelake.functions.columns import canonical_ticker, trim_space
 
 MASTER_COLUMNS = ("country", "ticker", "currently_use", "attr1", "attr2", "market_rank", "row_no")
@@ -26,6 +26,42 @@ def unified_symbol_master(sheets: DataFrame) -> DataFrame:
     return first.select("country", "ticker", *[F.col(f"r.{c}").alias(c) for c in MASTER_COLUMNS[2:]])
 
 
+def union_symbol_sheets(sheets: dict[str, DataFrame], layouts: dict[str, dict[str, str]] | None = None,
+                        order: tuple[str, ...] = MARKETS) -> DataFrame:
+    """Unite per-market symbol sheets with their own column names into the landed master layout.
+
+    ``layouts[market]`` maps master columns (ticker, currently_use, attr1,
+    attr2) to the sheet's column names; absent columns become NULL. Row numbers
+    increase with market priority, then with each sheet's own row order
+    (``row_in_sheet``, else the order Spark reads it in), so the first listing
+    of a ticker keeps the smallest ``row_no``. They are unique and ordered but
+    not contiguous: the market rank fills the high bits, so no global window
+    (one task) is needed to number the rows.
+    """
+    layouts = layouts or {}
+    parts = []
+    for market in order:
+        if market not in sheets:
+            continue
+        sheet = sheets[market]
+        names = layouts.get(market, {})
+        cols = []
+        for col in ("ticker", "currently_use", "attr1", "attr2"):
+            source = names.get(col, col)
+            cols.append((F.col(source) if source in sheet.columns else F.lit(None)).cast("string").alias(col))
+        position = F.col("row_in_sheet") if "row_in_sheet" in sheet.columns else F.monotonically_increasing_id()
+        parts.append(sheet.select(F.lit(market).alias("country"), *cols, position.cast("long").alias("row_in_sheet"),
+                                  F.lit(order.index(market) + 1).alias("market_rank")))
+    if not parts:
+        raise ValueError("no sheet for any market")
+    united = parts[0]
+    for part in parts[1:]:
+        united = united.unionByName(part)
+    row_no = F.shiftleft(F.col("market_rank").cast("long"), 56) + F.col("row_in_sheet")
+    return united.select(row_no.alias("row_no"), "country", "ticker", "currently_use", "attr1", "attr2",
+                         F.col("market_rank").cast("int").alias("market_rank"))
+
+
 def active_symbols(master: DataFrame) -> DataFrame:
     """Symbols flagged exactly 'yes' (no trimming or case folding)."""
     return master.where(F.col("currently_use") == "yes")

@@ -96,3 +96,19 @@ def write_csv_tree(bars: DataFrame, root: str) -> DataFrame:
         raise ValueError("root must be an absolute path or a URI")
     uri = root if "://" in root else f"file://{root}"
     return bars.groupBy("country", "ticker").applyInPandas(_writer(uri), WRITTEN_SCHEMA)
+
+
+def read_price_tree(spark: SparkSession, root: str, markets: tuple[str, ...] | None = None
+                    ) -> tuple[DataFrame, DataFrame]:
+    """Typed bars of a snapshot tree ``<root>/<market>/<ticker>.csv``, with its file manifest.
+
+    Returns (bars, manifest). Only the named market folders are read when
+    ``markets`` is given; a market without a folder simply contributes nothing.
+    """
+    from pricelake.functions.paths import path_segment
+    from pricelake.operators import files as file_ops
+
+    found = read_file_tree(spark, root)
+    if markets is not None:
+        found = found.where(path_segment("path", 2).isin(list(markets)))
+    return file_ops.load_price_files(found), file_ops.price_file_manifest(found)

@@ -114,3 +114,15 @@ def test_csv_tree_round_trip(spark, scratch):
     after = {p: os.path.getmtime(p) for p in before}
     changed = [p for p in before if before[p] != after[p]]
     assert len(changed) <= 1
+
+
+def test_tree_reader_limits_markets(spark, scratch):
+    bars = prices.stock_data(spark, data_dir("sf0.01"))
+    root = os.path.join(scratch, "csv_tree_markets")
+    write_csv_tree(bars, root).collect()
+    from pricelake.sources.price_files import read_price_tree
+
+    got, manifest = read_price_tree(spark, root, markets=("TSX", "NoSuchMarket"))
+    assert {r.country for r in got.select("country").distinct().collect()} == {"TSX"}
+    assert got.count() == bars.where(F.col("country") == "TSX").count()
+    assert {r.status for r in manifest.collect()} == {"loaded"}
