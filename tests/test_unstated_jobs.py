@@ -78,3 +78,17 @@ def test_answers_run_and_record_status(spark):
         elif status[aid] == "ok":
             n = results.where((F.col("answer_id") == aid) & F.col("row_json").isNotNull()).count()
             assert n == answers.answer_query(spark, a.sql).count()
+
+
+def test_question_batch_accounts_for_every_question(spark):
+    source = data_dir("sf0.01")
+    out = questions.question_answering_batch(spark, source)
+    asked = {r.question_id for r in spark.read.parquet(f"{source}/questions.parquet").collect()}
+    status_rows = out.where(F.col("row_json").isNull()).collect()
+    assert {r.question_id for r in status_rows} <= asked
+    answered = {r.question_id for r in spark.read.parquet(f"{source}/model_answers.parquet").collect()}
+    assert {r.question_id for r in status_rows if r.status is not None} == answered & asked
+    charted = out.where(F.col("chart_kind").isNotNull()).collect()
+    for r in charted:
+        assert r.wants_chart and r.status == "ok" and r.chart_text.endswith("%")
+        assert (r.chart_color is not None) == (r.chart_kind == "ranking")
