@@ -16,6 +16,17 @@ _MICROS_PER_DAY = 86_400_000_000
 _SECONDS_PER_DAY = 86_400
 
 
+def bind(value: Column, body) -> Column:
+    """``body(v)`` with ``v`` the value of ``value``, evaluated once per row.
+
+    Spark copies an expression into every lambda that refers to it and then
+    evaluates it once per array element. Passing it through ``aggregate``'s
+    initial value binds it to a lambda variable instead, so a per-element
+    lambda can use it at no extra cost.
+    """
+    return F.aggregate(F.array(F.lit(0)), value, lambda acc, _unused: acc, body)
+
+
 def col_or_name(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from pricelake.functions.columns import nan_to_null, parse_date_text
+from pricelake.functions.columns import bind, nan_to_null, parse_date_text
 from pricelake.functions.paths import file_extension, file_stem, is_csv_path, path_segment, ticker_of_stem
 
 # Header names of the price columns; the date column may be headed either way.
@@ -140,7 +140,8 @@ def price_file_manifest(files: DataFrame) -> DataFrame:
     decoded = decoded_files(files)
     pos = _header_positions(F.col("lines"))
     body = F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0)))
-    n_rows = F.size(F.filter(body, lambda line: parse_date_text(_field(F.split(line, ","), pos["date"])).isNotNull()))
+    n_rows = bind(pos["date"], lambda date_pos: F.size(F.filter(
+        body, lambda line: parse_date_text(_field(F.split(line, ","), date_pos)).isNotNull())))
     n_rows = F.when(F.col("text").isNotNull() & _usable_header(pos), n_rows).otherwise(F.lit(0)).cast("long")
     status = (
         F.when(~F.col("is_csv"), F.lit("not_csv"))
