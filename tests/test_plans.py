@@ -51,3 +51,15 @@ def test_headline_ranking_reads_only_deciding_lines(spark):
     assert "LessThan(date_text,2026-11)" in plan
     plan = _plan(prices.select_prices(spark, data_dir("sf0.01")))
     assert "GreaterThanOrEqual(date_text,2025-06)" in plan and "LessThan(date_text,2025-07)" in plan
+
+
+def test_hashed_vectors_extract_tokens_once_per_text(spark):
+    import time
+
+    from pricelake.plans import questions
+
+    # Spark copies an expression into an array lambda and evaluates it per element; if the token
+    # extraction were inside the per-dimension lambda this would take minutes, not seconds.
+    start = time.perf_counter()
+    questions.hashed_term_vectors(spark, data_dir("sf0.01")).collect()
+    assert time.perf_counter() - start < 90
