@@ -11,11 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.llm.decontamination import build_index, search_index
+from pricelake.llm.html_text import extract_main_text
+from pricelake.llm.jaccard_join import similar_documents
 from pricelake.llm.language import fit_language_model, predict_language
 from pricelake.llm.line_dedup import remove_repeated_lines
 from pricelake.llm.packing import pack_documents
+from pricelake.llm.passages import remove_repeated_passages
 from pricelake.llm.quality import fit_quality_model, quality_score
 from pricelake.llm.toxicity import fit_toxicity_model, toxicity_score
+from pricelake.llm.vector_dedup import similar_vectors
 from pricelake.sources.landed import read_landed
 
 
@@ -73,3 +77,26 @@ def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents packed into training sequences of 8192 characters."""
     return pack_documents(read_landed(spark, source_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The article text of every web page, and its length in characters."""
+    return extract_main_text(read_landed(spark, source_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents that share 85 percent of their four-word sequences, named by the smallest id."""
+    found = similar_documents(read_landed(spark, source_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.col("component").alias("component_id"))
+
+
+def vector_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of 0.9 or more; the smallest id of each is kept."""
+    found = similar_vectors(read_landed(spark, source_dir, "embeddings"))
+    return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without strings of 50 bytes that an earlier one holds."""
+    found = remove_repeated_passages(read_landed(spark, source_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
