@@ -13,22 +13,21 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.config import checkpoint_dir
-from pricelake.llm.textblocks import prefix_hashes, range_hashes
+from pricelake.llm.textblocks import prefix_hashes, range_hashes, window_hashes
 
 TRIGGER_BYTES = 8
 PHRASE_BYTES = 96
 ANCHOR_BYTES = 24
-KEY = ["id", "text_hash"]
 
 
 def _hashes(data: np.ndarray, prefix: np.ndarray, width: int) -> np.ndarray:
     """Hash of the ``width`` bytes at every position."""
-    starts = np.arange(max(len(data) - width + 1, 0))
-    return range_hashes(data, starts, starts + width, prefix)
+    return window_hashes(prefix, width) if len(data) >= width else np.zeros(0, np.uint64)
 
 
 def _phrases(data: np.ndarray, prefix: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -61,10 +60,10 @@ def _values(column: pa.Array, row: int) -> np.ndarray:
     return np.asarray(value.values) if value.is_valid else np.zeros(0, np.int64)
 
 
-def _listed(rows: Iterator[tuple[int, int, np.ndarray]], name: str) -> pa.RecordBatch:
+def _listed(rows: Iterator[tuple[int, np.ndarray]], name: str) -> pa.RecordBatch:
     """One row for each hash of each document."""
-    found = [(np.full(len(x), i), np.full(len(x), h), x.view(np.int64)) for i, h, x in rows]
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)] if found else [pa.array([], pa.int64())] * 3, [*KEY, name])
+    found = [(np.full(len(x), i), x.view(np.int64)) for i, x in rows]
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)] if found else [pa.array([], pa.int64())] * 2, ["id", name])
 
 
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 50) -> DataFrame:
@@ -72,18 +71,19 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
 
     Returns ``id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept``
     (the remaining UTF-8 bytes, which may begin or end inside a character). Null counts as
-    empty. Rows with the same id remove nothing from each other; rows without an id come last.
+    empty. Whether an earlier document holds a string depends on the id alone, so rows with the
+    same id share what is found for them and remove nothing from each other; rows without an id come last.
     """
     checkpoint_dir(docs.sparkSession)
     order = F.coalesce(F.col(id_column).cast("long"), F.lit((1 << 63) - 1))
-    texts = docs.select(F.col(id_column).cast("long").alias("given"), order.alias("id"), F.xxhash64(text_column).alias("text_hash"), F.coalesce(F.col(text_column).cast("binary"), F.lit(b"")).alias("data"))
+    texts = docs.select(F.col(id_column).cast("long").alias("given"), order.alias("id"), F.coalesce(F.col(text_column).cast("binary"), F.lit(b"")).alias("data"))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray]]:
-            for i, h, value in zip(*(c.to_pylist() for c in batch.columns)):
+        def rows(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+            for i, value in zip(*(c.to_pylist() for c in batch.columns)):
                 if len(value) >= width:
                     data = np.frombuffer(value, np.uint8)
-                    yield i, h, np.unique(_phrases(data, prefix_hashes(data), width)[1])
+                    yield i, np.unique(_phrases(data, prefix_hashes(data), width)[1])
 
         for batch in batches:
             yield _listed(rows(batch), "phrase")
@@ -91,61 +91,63 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         squeeze = zstandard.ZstdCompressor(level=3)
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array([squeeze.compress(x) for x in batch.column(3).to_pylist()], pa.binary())], names=["given", *KEY, "packed"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array([squeeze.compress(x) for x in batch.column(2).to_pylist()], pa.binary())], names=["given", "id", "packed"])
 
     def texts_of(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
         expand = zstandard.ZstdDecompressor()
-        for row, value in enumerate(batch.column(3).to_pylist()):
+        for row, value in enumerate(batch.column(2).to_pylist()):
             yield row, np.frombuffer(expand.decompress(value), np.uint8)
 
-    packed = texts.mapInArrow(pack, "given long, id long, text_hash long, packed binary")
-    phrases = texts.select(*KEY, "data").mapInArrow(parse, "id long, text_hash long, phrase long")
+    # The compressed texts are dealt out by id once and then meet each list of findings where they lie.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    packed = texts.mapInArrow(pack, "given long, id long, packed binary").repartition(parts, "id").persist(StorageLevel.DISK_ONLY)
+    phrases = texts.select("id", "data").mapInArrow(parse, "id long, phrase long")
     first = phrases.groupBy("phrase").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
-    copied = phrases.join(first.hint("shuffle_hash"), "phrase").where("id > first").groupBy(*KEY).agg(F.collect_list("phrase").alias("phrases")).checkpoint()
+    copied = phrases.join(first.hint("shuffle_hash"), "phrase").where("id > first").groupBy("id").agg(F.collect_list("phrase").alias("phrases")).checkpoint()
 
     def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray]]:
-            ids, hashes = batch.column(1).to_pylist(), batch.column(2).to_pylist()
+        def rows(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+            ids = batch.column(1).to_pylist()
             for row, data in texts_of(batch):
                 if len(data) >= width:
                     prefix = prefix_hashes(data)
-                    open_ = ~_settled(data, prefix, width, _values(batch.column(4), row))
-                    yield ids[row], hashes[row], np.unique(_anchors(data, prefix, width)[open_])
+                    open_ = ~_settled(data, prefix, width, _values(batch.column(3), row))
+                    yield ids[row], np.unique(_anchors(data, prefix, width)[open_])
 
         for batch in batches:
             yield _listed(rows(batch), "anchor")
 
-    with_copied = packed.join(copied.hint("shuffle_hash"), KEY, "left").select("given", *KEY, "packed", "phrases")
-    anchors = with_copied.mapInArrow(anchor, "id long, text_hash long, anchor long")
+    with_copied = packed.join(copied.hint("shuffle_hash"), "id", "left").select("given", "id", "packed", "phrases")
+    anchors = with_copied.mapInArrow(anchor, "id long, anchor long")
     beside = Window.partitionBy("anchor").orderBy("id")
     shared = (
         anchors.withColumns({"before": F.lag("id").over(beside), "after": F.lead("id").over(beside)})
-        .where("before IS NOT NULL OR after IS NOT NULL").groupBy(*KEY).agg(F.collect_list("anchor").alias("anchors")).checkpoint()
+        .where("before IS NOT NULL OR after IS NOT NULL").groupBy("id").agg(F.collect_list("anchor").alias("anchors")).checkpoint()
     )
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray]]:
-            ids, hashes = batch.column(1).to_pylist(), batch.column(2).to_pylist()
+        def rows(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+            ids = batch.column(1).to_pylist()
             for row, data in texts_of(batch):
                 prefix = prefix_hashes(data)
-                open_ = ~_settled(data, prefix, width, _values(batch.column(4), row))
-                open_ &= np.isin(_anchors(data, prefix, width).view(np.int64), _values(batch.column(5), row))
-                yield ids[row], hashes[row], np.unique(_hashes(data, prefix, width)[open_])
+                open_ = ~_settled(data, prefix, width, _values(batch.column(3), row))
+                open_ &= np.isin(_anchors(data, prefix, width).view(np.int64), _values(batch.column(4), row))
+                yield ids[row], np.unique(_hashes(data, prefix, width)[open_])
 
         for batch in batches:
             yield _listed(rows(batch), "string")
 
-    known = shared.join(copied, KEY, "left").select(*KEY, "phrases", "anchors")
-    strings = packed.join(known.hint("shuffle_hash"), KEY).select("given", *KEY, "packed", "phrases", "anchors").mapInArrow(spell, "id long, text_hash long, string long").checkpoint()
-    first = strings.groupBy("string").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
-    repeated = strings.join(first.hint("shuffle_hash"), "string").where("id > first").groupBy(*KEY).agg(F.collect_list("string").alias("strings"))
+    known = shared.join(copied, "id", "left").select("id", "phrases", "anchors")
+    strings = packed.join(known.hint("shuffle_hash"), "id").select("given", "id", "packed", "phrases", "anchors").mapInArrow(spell, "id long, string long")
+    earliest = strings.withColumn("first", F.min("id").over(Window.partitionBy("string")))
+    repeated = earliest.where("id > first").groupBy("id").agg(F.collect_list("string").alias("strings"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, removed, spans, kept = [], [], [], []
             for row, data in texts_of(batch):
                 gone = np.zeros(len(data) + 1, np.int64)
-                phrases, strings = _values(batch.column(4), row), _values(batch.column(5), row)
+                phrases, strings = _values(batch.column(3), row), _values(batch.column(4), row)
                 if len(data) >= width and (len(phrases) or len(strings)):
                     prefix = prefix_hashes(data)
                     found = _settled(data, prefix, width, phrases)
@@ -161,5 +163,5 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
                 kept.append(data[~covered].tobytes())
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(x, pa.int64()) for x in (sizes, removed, spans)), pa.array(kept, pa.binary())], ["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    flags = copied.join(repeated, KEY, "full")
-    return packed.join(flags.hint("shuffle_hash"), KEY, "left").select("given", *KEY, "packed", "phrases", "strings").mapInArrow(cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    flags = copied.join(repeated, "id", "full")
+    return packed.join(flags.hint("shuffle_hash"), "id", "left").select("given", "id", "packed", "phrases", "strings").mapInArrow(cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary")

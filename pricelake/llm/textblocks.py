@@ -130,3 +130,11 @@ def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, prefix:
 def drawn(rows: DataFrame, key: str, size: int, count: int, seed: int) -> DataFrame:
     """About ``size`` of ``count`` rows, drawn by a hash of ``key``; all of them if there are fewer."""
     return rows.where(F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1_000_000)) < F.lit(1e6 * size / max(count, 1)))
+
+
+def window_hashes(prefix: np.ndarray, width: int) -> np.ndarray:
+    """``range_hashes`` of the ``width`` bytes at every position, from running sums alone."""
+    value = prefix[width:] - prefix[:-width]
+    value *= _powers(1 << max(16, len(prefix).bit_length()))[1][:len(value)]
+    value += np.uint64(width * 0xD6E8FEB86659FD93 & (1 << 64) - 1)
+    return mix(value)
