@@ -51,8 +51,10 @@ _STRAY_WORD = r"(?i)^[\p{L}\p{N}_]+\s+(?=(" + "|".join(STATEMENT_KEYWORDS) + "))
 _QUERY_START = r"(?i)^(SELECT|WITH)"
 
 
-def clean_sql_text(c: Column) -> Column:
-    """Reduce a raw model answer to one line of SQL.
+def clean_sql_text(c: Column, one_line: bool = True) -> Column:
+    """Reduce a raw model answer to SQL, on one line unless ``one_line`` is false.
+
+    Only text that keeps its lines can be run: on one line a ``--`` comment hides the rest.
 
     In order, each step followed by trimming except the last: drop a leading
     ``SQL Query:`` label; drop code fences with an optional ``sql`` tag; drop one
@@ -62,7 +64,8 @@ def clean_sql_text(c: Column) -> Column:
     s = F.regexp_replace(F.regexp_replace(c, _LEADING_LABEL, ""), _TRIM, "")
     s = F.regexp_replace(F.regexp_replace(s, _FENCE, ""), _TRIM, "")
     s = F.regexp_replace(F.regexp_replace(s, _STRAY_WORD, ""), _TRIM, "")
-    s = F.regexp_replace(F.regexp_replace(s, "\n", " "), _TRIM, "")
+    if one_line:
+        s = F.regexp_replace(F.regexp_replace(s, "\n", " "), _TRIM, "")
     return F.regexp_replace(s, "`", "")
 
 

@@ -177,7 +177,8 @@ def select_prices(bars: DataFrame, country: str | None = None, year: int | None
     """Daily prices filtered by market, year or month, and tickers.
 
     Year and month become a date range, which reaches the Parquet scan as a
-    pushed filter; ``year(date) = ...`` would not.
+    pushed filter; ``year(date) = ...`` would not. A month without a year means that
+    month of every year. An empty list of tickers selects nothing.
     """
     import datetime as dt
 
@@ -191,7 +192,9 @@ def select_prices(bars: DataFrame, country: str | None = None, year: int | None
             lo = dt.date(year, month, 1)
             hi = dt.date(year + (month == 12), month % 12 + 1, 1)
         cond = cond & (F.col("date") >= F.lit(lo)) & (F.col("date") < F.lit(hi))
-    if tickers:
+    elif month is not None:
+        cond = cond & (F.month("date") == month)
+    if tickers is not None:
         cond = cond & F.col("ticker").isin(list(tickers))
     return bars.where(cond)
 

@@ -84,6 +84,14 @@ def _writer(root: str):
     return write_group
 
 
+def qualified(spark: SparkSession, root: str) -> str:
+    """``root`` as a URI; a path without a scheme lies on the cluster's own file system."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    uri = fs.makeQualified(path).toString()
+    return uri.replace("file:/", "file:///", 1) if uri.startswith("file:/") and not uri.startswith("file://") else uri
+
+
 def write_csv_tree(bars: DataFrame, root: str) -> DataFrame:
     """Write one CSV file per (country, ticker) of ``bars`` under ``root``.
 
@@ -92,10 +100,7 @@ def write_csv_tree(bars: DataFrame, root: str) -> DataFrame:
     the calendar, not by the table size. Files of tickers not in ``bars`` are
     not touched.
     """
-    if "://" not in root and not root.startswith("/"):
-        raise ValueError("root must be an absolute path or a URI")
-    uri = root if "://" in root else f"file://{root}"
-    return bars.groupBy("country", "ticker").applyInPandas(_writer(uri), WRITTEN_SCHEMA)
+    return bars.groupBy("country", "ticker").applyInPandas(_writer(qualified(bars.sparkSession, root)), WRITTEN_SCHEMA)
 
 
 def read_price_tree(spark: SparkSession, root: str, markets: tuple[str, ...] | None = None
