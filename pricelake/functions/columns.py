@@ -98,9 +98,6 @@ def two_decimal_percent(c: Column | str) -> Column:
 
     The value is rounded from its exact binary value, exact ties going to the
     even digit (``1.015`` is stored just below 1.015 and gives ``1.01%``).
-    Spark's own ``format_string`` and ``bround`` round the shortest decimal
-    form instead, so this uses the vectorised helper in ``functions.text``.
     """
-    from pricelake.functions.text import format_two_decimals
-
-    return F.concat(format_two_decimals(col_or_name(c)), F.lit("%"))
+    value = F.nullif(col_or_name(c).cast("double"), F.lit(float("nan")))
+    return F.concat(F.call_function("format_number", value, F.lit("0.00")), F.lit("%"))

@@ -1,23 +1,9 @@
-"""Text expressions: number labels, model-answer cleaning and question tags.
-
-The label formatter is the one vectorised pandas helper: Spark has no
-correctly rounded fixed-point formatter for doubles. Everything else is a chain
-of built-in regular-expression functions.
-"""
+"""Text expressions: model-answer cleaning and question tags, as built-in string functions."""
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
-
-
-@F.pandas_udf(StringType())
-def format_two_decimals(values: pd.Series) -> pd.Series:
-    """Two-decimal text of each double, correctly rounded from its binary value."""
-    return values.map(lambda v: None if pd.isna(v) else "%.2f" % v)
-
 
 # Words that mark a question as wanting a chart, then a ranking.
 CHART_WORDS = ("请生成", "画出", "图表")

@@ -8,11 +8,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelake.config import COVERAGE_OVERRIDES, COVERAGE_SHARE_TENTHS, MARKETS
-from pricelake.functions.columns import canonical_ticker
 from pricelake.operators.load import STOCK_DATA_COLUMNS
 
 
@@ -21,41 +20,42 @@ def markets_frame(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(m,) for m in MARKETS], "country STRING")
 
 
-def ticker_freshness(parsed_new: DataFrame, cutoff: dt.date) -> DataFrame:
-    """Each (country, ticker)'s last valid date in the given rows and whether it is the cutoff."""
-    last = parsed_new.where(F.col("date").isNotNull()).groupBy("country", "ticker").agg(
-        F.max("date").alias("last_date")
-    )
+def downloaded_tickers(parsed_new: DataFrame, cutoff: dt.date) -> DataFrame:
+    """Each (country, ticker) in the given rows, its last valid date if any, and whether that is the cutoff."""
+    last = parsed_new.groupBy("country", "ticker").agg(F.max("date").alias("last_date"))
     return last.select("country", "ticker", "last_date", (F.col("last_date") == F.lit(cutoff)).alias("fresh"))
 
 
+def ticker_freshness(parsed_new: DataFrame, cutoff: dt.date) -> DataFrame:
+    """Each (country, ticker) with a valid date: the last one, and whether it is the cutoff."""
+    return downloaded_tickers(parsed_new.where(F.col("date").isNotNull()), cutoff)
+
+
 def drop_stale_tickers(bars: DataFrame, cutoff: dt.date) -> DataFrame:
     """Keep only tickers whose greatest date equals the cutoff."""
-    fresh = bars.groupBy("ticker").agg(F.max("date").alias("last")).where(F.col("last") == F.lit(cutoff))
-    return bars.join(fresh.select("ticker"), "ticker", "left_semi").select(*STOCK_DATA_COLUMNS)
+    last = F.max("date").over(Window.partitionBy("ticker"))
+    return bars.withColumn("last", last).where(F.col("last") == F.lit(cutoff)).select(*STOCK_DATA_COLUMNS)
 
 
-def coverage_report(master: DataFrame, raw_bars: DataFrame, freshness: DataFrame,
+def coverage_report(master: DataFrame, tickers: DataFrame,
                     overrides: dict[str, int] = COVERAGE_OVERRIDES) -> DataFrame:
     """Per market: active symbols, the 90% threshold, tickers downloaded, tickers up to date.
 
     ``active`` counts master rows flagged exactly 'yes' (a repeated row counts
     again); ``downloaded`` counts distinct tickers with new-snapshot lines,
-    active or not. No pass or fail is decided.
+    active or not (``downloaded_tickers``). No pass or fail is decided.
     """
     spark = master.sparkSession
     active = master.where(F.col("ticker").isNotNull() & (F.col("currently_use") == "yes")).groupBy("country").agg(
         F.count(F.lit(1)).alias("active")
     )
-    downloaded = raw_bars.where(F.col("snapshot") == "new").groupBy("country").agg(
-        F.count_distinct(canonical_ticker("ticker")).alias("downloaded")
+    downloaded = tickers.groupBy("country").agg(
+        F.count("ticker").alias("downloaded"), F.count_if("fresh").alias("up_to_date")
     )
-    up_to_date = freshness.groupBy("country").agg(F.count_if("fresh").alias("up_to_date"))
     out = (
         markets_frame(spark)
         .join(active, "country", "left")
         .join(downloaded, "country", "left")
-        .join(up_to_date, "country", "left")
     )
     active_n = F.coalesce(F.col("active"), F.lit(0)).cast("long")
     threshold = (active_n * COVERAGE_SHARE_TENTHS).cast("long") / 10

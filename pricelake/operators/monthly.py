@@ -9,7 +9,7 @@
 * ``monthly_change_pct = amt / prev * 100``, unrounded, NULL when the previous
   close is NULL or zero; months whose closes are all NULL give no row.
 
-Scale: the month reduction is a hash aggregation with a partial step, and the
+Scale: the month reduction is an aggregation with a partial step, and the
 ``lag`` window runs per ticker over at most one row per month of history.
 Rankings use per-group limits (``WindowGroupLimit``) or a global
 ``TakeOrderedAndProject``; neither gathers a whole group or table in one task.
@@ -17,7 +17,7 @@ Rankings use per-group limits (``WindowGroupLimit``) or a global
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions.columns import month_start
@@ -33,6 +33,13 @@ MONTHLY_COLUMNS = (
 )
 
 
+def _change() -> list[Column]:
+    """Amount and percent of change from the previous month's close to this month's."""
+    amt = F.col("monthly_close") - F.col("prev_monthly_close")
+    pct = F.try_divide(amt, F.nullif(F.col("prev_monthly_close"), F.lit(0.0))) * F.lit(100.0)
+    return [amt.alias("monthly_change_amt"), pct.alias("monthly_change_pct")]
+
+
 def build_monthly_change(bars: DataFrame) -> DataFrame:
     """The month-over-month change table from keyed daily bars."""
     closes = bars.where(F.col("close").isNotNull())
@@ -48,9 +55,7 @@ def build_monthly_change(bars: DataFrame) -> DataFrame:
         F.col("last.close").alias("monthly_close"),
         prev.alias("prev_monthly_close"),
     )
-    amt = F.col("monthly_close") - F.col("prev_monthly_close")
-    pct = F.try_divide(amt, F.nullif(F.col("prev_monthly_close"), F.lit(0.0))) * F.lit(100.0)
-    return out.select(*MONTHLY_COLUMNS[:5], amt.alias("monthly_change_amt"), pct.alias("monthly_change_pct"))
+    return out.select(*MONTHLY_COLUMNS[:5], *_change())
 
 
 def latest_n(df: DataFrame, n: int, order_col: str, key: str = "ticker") -> DataFrame:
@@ -133,43 +138,38 @@ def approx_distinct_tickers(bars: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def join_daily_monthly(bars: DataFrame, monthly: DataFrame) -> DataFrame:
-    """Each daily bar beside its month's change; bars in months without a monthly row drop."""
+def join_daily_monthly(bars: DataFrame) -> DataFrame:
+    """Each daily bar beside its month's change; bars of months without a close drop.
+
+    Windows over a ticker's history (a row a day at most) find the month's last close and
+    the last one before the month, so the daily table is built once and joined with nothing.
+    """
     keyed = bars.withColumn("month_start_date", month_start("date"))
-    m = monthly.select(
-        "ticker", "month_start_date", "monthly_close", "prev_monthly_close", "monthly_change_amt", "monthly_change_pct"
-    )
-    return keyed.join(m, ["ticker", "month_start_date"], "inner").select(
-        "ticker",
-        "date",
-        "country",
-        "open",
-        "high",
-        "low",
-        "close",
-        "adj_close",
-        "volume",
-        "month_start_date",
-        "monthly_close",
-        "prev_monthly_close",
-        "monthly_change_amt",
-        "monthly_change_pct",
+    before = Window.partitionBy("ticker").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    in_month = Window.partitionBy("ticker", "month_start_date")
+    with_close = F.when(F.col("close").isNotNull(), F.col("date"))
+    rows = (
+        keyed.withColumn("close_before", F.last("close", ignorenulls=True).over(before))
+        .withColumn("monthly_close", F.max_by("close", with_close).over(in_month))
+        .withColumn("prev_monthly_close", F.min_by("close_before", "date").over(in_month))
+        .where(F.col("monthly_close").isNotNull())
     )
+    return rows.select("ticker", "date", "country", "open", "high", "low", "close", "adj_close", "volume",
+                       "month_start_date", "monthly_close", "prev_monthly_close", *_change())
 
 
-def month_end_close_with_change(bars: DataFrame, monthly: DataFrame) -> DataFrame:
+def month_end_close_with_change(bars: DataFrame) -> DataFrame:
     """Close on each month's last trading day (NULL allowed) beside the month's change.
 
-    The last bar per month is found by one aggregation, so the daily table is
-    scanned once and only month rows meet the join.
+    One aggregation finds the month's last bar and its last close; only month rows are sorted.
     """
-    last = bars.groupBy("ticker", month_start("date").alias("month_start_date")).agg(
-        F.max_by(F.struct("date", "close"), F.col("date")).alias("last")
-    )
-    m = monthly.select("ticker", "month_start_date", "monthly_change_pct")
-    return last.join(m, ["ticker", "month_start_date"], "inner").select(
-        "ticker", F.col("last.date").alias("date"), F.col("last.close").alias("close"), "monthly_change_pct"
-    )
+    months = bars.groupBy("ticker", month_start("date").alias("month_start_date")).agg(
+        F.max("date").alias("date"),
+        F.max_by("close", "date").alias("close"),
+        F.max_by("close", F.when(F.col("close").isNotNull(), F.col("date"))).alias("monthly_close"),
+    ).where(F.col("monthly_close").isNotNull())
+    prev = F.lag("monthly_close").over(Window.partitionBy("ticker").orderBy("month_start_date"))
+    return months.withColumn("prev_monthly_close", prev).select("ticker", "date", "close", _change()[1])
 
 
 def select_prices(bars: DataFrame, country: str | None = None, year: int | None = None,

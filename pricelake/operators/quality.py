@@ -15,17 +15,17 @@ difference count reaches the number of months between the snapshots' last
 closed months (inclusive test); on month-end data a clean ticker scores one
 less than that, so a single restatement flags it.
 
-Scale: the comparison is one equi-join on (country, ticker, date) between
-month rows; line-level comparison joins on the full value tuple with
-null-safe keys after de-duplicating the old side, so repeated re-landings of a
-hot ticker never meet pairwise.
+Scale: one aggregation per ticker and month holds the last rows of both snapshots
+side by side, so the lines are read once and re-landings of a hot ticker collapse
+before the shuffle; every report is read from the resulting row per ticker.
+Line-level comparison joins on the full value tuple, the old side de-duplicated.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.config import CLOSE_TOLERANCE
@@ -68,66 +68,75 @@ def ticker_presence(raw_bars: DataFrame) -> DataFrame:
     return seen.select("country", "ticker", presence.alias("presence"))
 
 
-def snapshot_diff(month_ends: DataFrame, presence: DataFrame, cutoff: dt.date,
-                  tol: float = CLOSE_TOLERANCE, keep_match_flag: bool = False) -> DataFrame:
-    """New month-end rows that were added or restated, beside the old values."""
-    common = presence.where(F.col("presence") == "common").select("country", "ticker")
-    new = month_ends.where(F.col("snapshot") == "new").drop("snapshot").join(common, ["country", "ticker"], "left_semi")
-    old = month_ends.where(F.col("snapshot") == "old").select(
-        "country", "ticker", "date", *[F.col(c).alias(f"old_{c}") for c in OHLC], F.lit(True).alias("has_old")
+def compare_snapshots(parsed: DataFrame, cutoff: dt.date, tol: float = CLOSE_TOLERANCE) -> DataFrame:
+    """One row per (country, ticker): its ``presence`` and ``diffs``, the reported months by date.
+
+    ``parsed`` holds all lines, also those without a date: they too show that a
+    snapshot has the ticker. ``diffs`` is bounded by the months of a ticker's history.
+    """
+    def last(snapshot: str) -> Column:
+        usable = (F.col("snapshot") == snapshot) & F.col("date").isNotNull() & F.col("close").isNotNull()
+        return F.max_by(F.struct(*OHLC), F.when(usable, F.struct("date", "landed_at", "load_id", "line_no")))
+
+    months = parsed.groupBy("country", "ticker", month_start("date").alias("m")).agg(
+        F.bool_or(F.col("snapshot") == "new").alias("in_new"),
+        F.bool_or(F.col("snapshot") == "old").alias("in_old"),
+        last("new").alias("new"),
+        last("old").alias("old"),
     )
-    j = new.join(old, ["country", "ticker", "date"], "left")
+    date = F.last_day("m")
+    has_old = F.col("old").isNotNull()
     identical = F.lit(True)
     for c in OHLC:
-        identical = identical & F.col(c).eqNullSafe(F.col(f"old_{c}"))
-    within = F.col("close").isNotNull() & F.col("old_close").isNotNull() & (
-        F.abs(F.col("close") - F.col("old_close")) < F.lit(tol)
-    )
-    has_old = F.coalesce(F.col("has_old"), F.lit(False))
-    reported = (
-        F.when(has_old & identical, F.lit(False))
-        .when(F.col("date") == F.lit(cutoff), F.lit(False))
-        .when(~has_old, F.lit(True))
-        .when(within, F.lit(False))
-        .otherwise(F.lit(True))
+        identical = identical & F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}"))
+    within = F.abs(F.col("new.close") - F.col("old.close")) < F.lit(tol)
+    reported = F.col("new").isNotNull() & (date != F.lit(cutoff)) & (~has_old | ~(identical | within))
+    diff = F.struct(date.alias("date"), *[F.col(f"new.{c}").alias(c) for c in OHLC],
+                    *[F.col(f"old.{c}").alias(f"old_{c}") for c in OHLC], has_old.alias("has_old"))
+    tickers = months.groupBy("country", "ticker").agg(
+        F.bool_or("in_new").alias("in_new"),
+        F.bool_or("in_old").alias("in_old"),
+        F.array_sort(F.collect_list(F.when(reported, diff))).alias("diffs"),
     )
-    out = j.where(reported)
-    cols = list(DIFF_COLUMNS) + (["has_old"] if keep_match_flag else [])
-    return out.select(*[has_old.alias("has_old") if c == "has_old" else c for c in cols])
+    common = F.col("in_new") & F.col("in_old")
+    presence = F.when(common, F.lit("common")).when(F.col("in_new"), F.lit("new_only")).otherwise(F.lit("old_only"))
+    compared = common & F.col("country").isNotNull() & F.col("ticker").isNotNull()
+    return tickers.select("country", "ticker", presence.alias("presence"),
+                          F.when(compared, F.col("diffs")).otherwise(F.filter("diffs", lambda d: F.lit(False))).alias("diffs"))
+
+
+def snapshot_diff(compared: DataFrame) -> DataFrame:
+    """New month-end rows that were added or restated, beside the old values."""
+    return compared.select("country", "ticker", F.inline("diffs")).select(*DIFF_COLUMNS)
 
 
 def changed_rows(parsed: DataFrame, presence: DataFrame) -> DataFrame:
     """New-snapshot lines with no identical (date, open, high, low, close) old line of the same ticker.
 
     Repeated new lines appear once each. The old side is de-duplicated first and
-    the anti-join keys are null-safe, so NULL equals NULL.
+    the anti-join keys are null-safe, so NULL equals NULL. Only the few lines that
+    are left then meet the list of tickers, so a hot ticker is never gathered whole.
     """
     common = presence.where(F.col("presence") == "common").select("country", "ticker")
-    new = parsed.where(F.col("snapshot") == "new").join(common, ["country", "ticker"], "left_semi")
+    new = parsed.where(F.col("snapshot") == "new")
     old = parsed.where(F.col("snapshot") == "old").select("country", "ticker", "date", *OHLC).distinct()
     cond = (new["country"] == old["country"]) & (new["ticker"] == old["ticker"]) & (new["date"] == old["date"])
     for c in OHLC:
         cond = cond & new[c].eqNullSafe(old[c])
-    return new.join(old, cond, "left_anti").select("bar_id", "country", "ticker", "date", *OHLC)
+    changed = new.join(old, cond, "left_anti").select("bar_id", "country", "ticker", "date", *OHLC)
+    return changed.join(common, ["country", "ticker"], "left_semi").select("bar_id", "country", "ticker", "date", *OHLC)
 
 
-def snapshot_qc_report(presence: DataFrame, diff: DataFrame, threshold: int) -> DataFrame:
+def snapshot_qc_report(compared: DataFrame, threshold: int) -> DataFrame:
     """Per (country, ticker): presence, difference count, and whether it is flagged."""
-    counts = diff.groupBy("country", "ticker").agg(F.count(F.lit(1)).alias("n_diff"))
-    j = presence.join(counts, ["country", "ticker"], "left")
-    n_diff = F.when(F.col("presence") == "common", F.coalesce(F.col("n_diff"), F.lit(0))).otherwise(F.lit(0))
-    return j.select(
-        "country",
-        "ticker",
-        "presence",
-        n_diff.cast("long").alias("n_diff"),
-        ((F.col("presence") == "common") & (n_diff >= threshold)).alias("flagged"),
-    )
+    n_diff = F.size("diffs")
+    return compared.select("country", "ticker", "presence", n_diff.cast("long").alias("n_diff"),
+                           ((F.col("presence") == "common") & (n_diff >= threshold)).alias("flagged"))
 
 
-def flagged_diff_rows(diff: DataFrame, report: DataFrame) -> DataFrame:
-    flagged = report.where("flagged").select("country", "ticker")
-    return diff.join(flagged, ["country", "ticker"], "left_semi").select(*DIFF_COLUMNS)
+def flagged_diff_rows(compared: DataFrame, threshold: int) -> DataFrame:
+    """The difference rows of flagged tickers."""
+    return snapshot_diff(compared.where(F.size("diffs") >= threshold))
 
 
 def _sorted_list(cond) -> F.Column:
@@ -182,23 +191,21 @@ def qc_failure_ledger(report: DataFrame) -> DataFrame:
     return out.select("country", n.alias("n_failed"), text.alias("text"))
 
 
-def ticker_diff_report(diff: DataFrame) -> DataFrame:
+def ticker_diff_report(compared: DataFrame) -> DataFrame:
     """Per ticker with any difference: the count and the dates, ascending, comma-joined."""
-    return diff.groupBy("country", "ticker").agg(
-        F.count(F.lit(1)).alias("n_diff"),
-        F.array_join(F.array_sort(F.collect_list(F.date_format("date", "yyyy-MM-dd"))), ",").alias("dates"),
-    )
+    dates = F.transform("diffs", lambda d: F.date_format(d["date"], "yyyy-MM-dd"))
+    return compared.where(F.size("diffs") > 0).select(
+        "country", "ticker", F.size("diffs").cast("long").alias("n_diff"), F.array_join(dates, ",").alias("dates"))
 
 
-def restatement_rate_by_market(report: DataFrame, diff_with_flag: DataFrame) -> DataFrame:
+def restatement_rate_by_market(compared: DataFrame) -> DataFrame:
     """Per market: common tickers, those with a restated (not added) month, and the share."""
-    restated = diff_with_flag.where("has_old").select("country", "ticker").distinct()
-    common = report.where(F.col("presence") == "common").select("country", "ticker")
-    marked = common.join(restated.withColumn("r", F.lit(1)), ["country", "ticker"], "left")
-    agg = marked.groupBy("country").agg(
-        F.count(F.lit(1)).alias("n_common"), F.count("r").alias("n_restated")
+    common = compared.where((F.col("presence") == "common") & F.col("ticker").isNotNull())
+    agg = common.groupBy("country").agg(
+        F.count(F.lit(1)).alias("n_common"),
+        F.count_if(F.exists("diffs", lambda d: d["has_old"])).alias("n_restated"),
     )
-    out = markets_frame(report.sparkSession).join(agg, "country", "left")
+    out = markets_frame(compared.sparkSession).join(agg, "country", "left")
     n_common = F.coalesce(F.col("n_common"), F.lit(0)).cast("long")
     n_restated = F.coalesce(F.col("n_restated"), F.lit(0)).cast("long")
     share = F.when(n_common > 0, n_restated / n_common)

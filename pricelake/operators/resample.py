@@ -74,45 +74,32 @@ def clip_history(bars: DataFrame, as_of: dt.date, start: dt.date = HISTORY_START
 
 
 def require_min_history(bars: DataFrame, min_rows: int = 2) -> DataFrame:
-    """Drop tickers with fewer than ``min_rows`` bars.
-
-    The count per ticker is a tiny aggregate; joining it back by ticker lets
-    Spark broadcast it when its measured size allows, and shuffle otherwise.
-    """
-    counts = bars.groupBy("ticker").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_rows)
-    return bars.join(counts.select("ticker"), "ticker", "left_semi").select(*STOCK_DATA_COLUMNS)
+    """Drop tickers with fewer than ``min_rows`` bars."""
+    n = F.count(F.lit(1)).over(Window.partitionBy("ticker"))
+    return bars.withColumn("n", n).where(F.col("n") >= min_rows).select(*STOCK_DATA_COLUMNS)
 
 
 def monthly_gaps(bars: DataFrame) -> DataFrame:
     """Calendar months strictly inside each ticker's history with no bar at all.
 
     A bar with a NULL close still counts. ``country`` is that of the ticker's
-    latest bar.
+    latest bar. A ticker's months are gathered in one row: one entry a month of history.
     """
-    present = bars.select("ticker", month_start("date").alias("month_start_date")).distinct()
-    span = bars.groupBy("ticker").agg(
-        F.trunc(F.min("date"), "MM").alias("first_m"),
-        F.trunc(F.max("date"), "MM").alias("last_m"),
+    months = bars.groupBy("ticker").agg(
+        F.collect_set(month_start("date")).alias("present"),
         F.max_by("country", "date").alias("country"),
     )
-    n_inside = F.months_between("last_m", "first_m").cast("int") - 1
-    inside = span.where(n_inside >= 1).select(
-        "ticker", "country", "first_m", F.explode(F.sequence(F.lit(1), n_inside)).alias("k")
-    )
-    months = inside.select("ticker", "country", F.add_months("first_m", F.col("k")).alias("month_start_date"))
-    return months.join(present, ["ticker", "month_start_date"], "left_anti").select(
-        "ticker", "country", "month_start_date"
-    )
+    all_months = F.sequence(F.array_min("present"), F.array_max("present"), F.expr("INTERVAL 1 MONTH"))
+    return months.select("ticker", "country", F.explode(F.array_except(all_months, "present")).alias("month_start_date"))
 
 
 def monthly_coverage_history(month_ends: DataFrame) -> DataFrame:
     """Per market and month: tickers with a month-end row, and those starting or ending then."""
     rows = month_ends.select("country", "ticker", F.trunc("date", "MM").alias("month_start_date")).distinct()
-    bounds = rows.groupBy("country", "ticker").agg(
-        F.min("month_start_date").alias("first_m"), F.max("month_start_date").alias("last_m")
-    )
-    joined = rows.join(bounds, ["country", "ticker"])
-    return joined.groupBy("country", "month_start_date").agg(
+    history = Window.partitionBy("country", "ticker")
+    marked = rows.withColumns({"first_m": F.min("month_start_date").over(history),
+                               "last_m": F.max("month_start_date").over(history)})
+    return marked.groupBy("country", "month_start_date").agg(
         F.count(F.lit(1)).alias("n_tickers"),
         F.count_if(F.col("month_start_date") == F.col("first_m")).alias("n_first"),
         F.count_if(F.col("month_start_date") == F.col("last_m")).alias("n_last"),

@@ -13,7 +13,10 @@ from pricelake.sources.storage import publish, publish_together
 
 
 def classify_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
-    return payloads.classify_payloads(read_landed(spark, source_dir, "quote_payloads"))
+    """Label every response; the labels are published by status, with the body of each rejected one."""
+    landed = read_landed(spark, source_dir, "quote_payloads")
+    table = publish(payloads.quarantine(landed), warehouse_dir(spark), "payload_quarantine", ("status",))
+    return table.select("payload_id", "ticker", "country", "status")
 
 
 def decode_quote_payloads(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -25,17 +25,6 @@ def stock_data(spark: SparkSession, source_dir: str) -> DataFrame:
     return load.load_stock_data(read_landed(spark, source_dir, "price_bars"))
 
 
-def stock_data_once(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The keyed daily table computed once and checkpointed, for jobs that read it twice.
-
-    Both reads then scan the checkpoint files instead of re-running the load
-    and its shuffle; the checkpoint sits in the shared checkpoint folder, so it
-    survives the loss of executors.
-    """
-    checkpoint_dir(spark)
-    return stock_data(spark, source_dir).checkpoint()
-
-
 def monthly_change(spark: SparkSession, source_dir: str) -> DataFrame:
     return monthly.build_monthly_change(stock_data(spark, source_dir))
 
@@ -135,13 +124,11 @@ def approx_distinct_tickers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def join_daily_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
-    bars = stock_data_once(spark, source_dir)
-    return monthly.join_daily_monthly(bars, monthly.build_monthly_change(bars))
+    return monthly.join_daily_monthly(stock_data(spark, source_dir))
 
 
 def month_end_close_with_change(spark: SparkSession, source_dir: str) -> DataFrame:
-    bars = stock_data_once(spark, source_dir)
-    return monthly.month_end_close_with_change(bars, monthly.build_monthly_change(bars))
+    return monthly.month_end_close_with_change(stock_data(spark, source_dir))
 
 
 def select_prices(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -23,98 +23,88 @@ OLD_CUTOFF = cutoff_for(OLD_AS_OF)
 FLAG_THRESHOLD = quality.months_between_cutoffs(OLD_CUTOFF, CUTOFF)
 
 
-class SnapshotComparison:
-    """The shared inputs of every QC output, built once per job."""
-
-    def __init__(self, spark: SparkSession, source_dir: str, reuse: bool = False):
-        raw = read_landed(spark, source_dir, "price_bars")
-        self.raw = raw
-        self.parsed = load.valid_bars(raw)
-        self.month_ends = quality.snapshot_month_ends(self.parsed)
-        self.presence = quality.ticker_presence(raw)
-        diff = quality.snapshot_diff(self.month_ends, self.presence, CUTOFF, keep_match_flag=True)
-        if reuse:
-            # The difference rows feed several reports; a reliable checkpoint in
-            # the shared checkpoint folder computes them once and survives the
-            # loss of executors.
-            checkpoint_dir(spark)
-            diff = diff.checkpoint()
-        self.diff_flagged = diff
-        self.diff = diff.select(*quality.DIFF_COLUMNS)
-        self.report = quality.snapshot_qc_report(self.presence, self.diff, FLAG_THRESHOLD)
+def compared_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both snapshots compared, one row per ticker, from one reading of the landed lines."""
+    return quality.compare_snapshots(load.parse_bars(read_landed(spark, source_dir, "price_bars")), CUTOFF)
+
+
+def ticker_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.snapshot_qc_report(compared_snapshots(spark, source_dir), FLAG_THRESHOLD)
 
 
 def snapshot_qc_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compare snapshots, flag tickers, and publish the QC reports for the report month.
 
     Writes the per-market summary, the difference rows of flagged tickers and
-    the QC failure ledger, each labelled with the report month (2026.11).
+    the QC failure ledger, each labelled with the report month (2026.11). The
+    comparison feeds all of them, so it is checkpointed in the shared folder.
     """
-    qc = SnapshotComparison(spark, source_dir, reuse=True)
+    checkpoint_dir(spark)
+    compared = compared_snapshots(spark, source_dir).checkpoint()
+    tickers = quality.snapshot_qc_report(compared, FLAG_THRESHOLD)
     root = warehouse_dir(spark)
     label = F.lit(report_month_label(AS_OF)).alias("report_month")
     month = ("report_month",)
     report, _, _, _ = publish_together(root, [
-        (qc.report.select("*", label), "qc_ticker_report", month),
-        (quality.qc_summary(qc.report).select("*", label), "qc_summary", month),
-        (quality.flagged_diff_rows(qc.diff, qc.report).select("*", label), "qc_flagged_diff", month),
-        (quality.qc_failure_ledger(qc.report).select("*", label), "qc_failure_ledger", month),
+        (tickers.select("*", label), "qc_ticker_report", month),
+        (quality.qc_summary(tickers).select("*", label), "qc_summary", month),
+        (quality.flagged_diff_rows(compared, FLAG_THRESHOLD).select("*", label), "qc_flagged_diff", month),
+        (quality.qc_failure_ledger(tickers).select("*", label), "qc_failure_ledger", month),
     ])
     return report.drop("report_month")
 
 
 def snapshot_month_ends(spark: SparkSession, source_dir: str) -> DataFrame:
-    return SnapshotComparison(spark, source_dir).month_ends
+    return quality.snapshot_month_ends(load.valid_bars(read_landed(spark, source_dir, "price_bars")))
 
 
 def snapshot_diff(spark: SparkSession, source_dir: str) -> DataFrame:
-    return SnapshotComparison(spark, source_dir).diff
+    return quality.snapshot_diff(compared_snapshots(spark, source_dir))
 
 
 def changed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    qc = SnapshotComparison(spark, source_dir)
-    return quality.changed_rows(qc.parsed, qc.presence)
+    raw = read_landed(spark, source_dir, "price_bars")
+    return quality.changed_rows(load.valid_bars(raw), quality.ticker_presence(raw))
 
 
 def flagged_diff_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    qc = SnapshotComparison(spark, source_dir)
-    return quality.flagged_diff_rows(qc.diff, qc.report)
+    return quality.flagged_diff_rows(compared_snapshots(spark, source_dir), FLAG_THRESHOLD)
 
 
 def qc_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.qc_summary(SnapshotComparison(spark, source_dir).report)
+    return quality.qc_summary(ticker_report(spark, source_dir))
 
 
 def qc_failure_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.qc_failure_ledger(SnapshotComparison(spark, source_dir).report)
+    return quality.qc_failure_ledger(ticker_report(spark, source_dir))
 
 
 def ticker_diff_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.ticker_diff_report(SnapshotComparison(spark, source_dir).diff)
+    return quality.ticker_diff_report(compared_snapshots(spark, source_dir))
 
 
 def restatement_rate_by_market(spark: SparkSession, source_dir: str) -> DataFrame:
-    qc = SnapshotComparison(spark, source_dir)
-    return quality.restatement_rate_by_market(qc.report, qc.diff_flagged)
-
-
-def _new_parsed(spark: SparkSession, source_dir: str) -> DataFrame:
-    return load.valid_bars(read_landed(spark, source_dir, "price_bars")).where(F.col("snapshot") == "new")
+    return quality.restatement_rate_by_market(compared_snapshots(spark, source_dir))
 
 
 def ticker_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
-    return freshness.ticker_freshness(_new_parsed(spark, source_dir), CUTOFF)
+    parsed = load.valid_bars(read_landed(spark, source_dir, "price_bars"))
+    return freshness.ticker_freshness(parsed.where(F.col("snapshot") == "new"), CUTOFF)
 
 
 def coverage_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per-market coverage, published with per-ticker freshness under the report month."""
-    raw = read_landed(spark, source_dir, "price_bars")
-    fresh = freshness.ticker_freshness(load.valid_bars(raw).where(F.col("snapshot") == "new"), CUTOFF)
-    report = freshness.coverage_report(read_landed(spark, source_dir, "symbol_master"), raw, fresh)
+    """Per-market coverage, published with per-ticker freshness under the report month.
+
+    Both come from one row per downloaded ticker, checkpointed in the shared folder.
+    """
+    checkpoint_dir(spark)
+    parsed = load.parse_bars(read_landed(spark, source_dir, "price_bars"))
+    tickers = freshness.downloaded_tickers(parsed.where(F.col("snapshot") == "new"), CUTOFF).checkpoint()
+    report = freshness.coverage_report(read_landed(spark, source_dir, "symbol_master"), tickers)
     root = warehouse_dir(spark)
     label = F.lit(report_month_label(AS_OF)).alias("report_month")
     _, out = publish_together(root, [
-        (fresh.select("*", label), "ticker_freshness", ("report_month",)),
+        (tickers.where("last_date IS NOT NULL").select("*", label), "ticker_freshness", ("report_month",)),
         (report.select("*", label), "coverage_report", ("report_month",)),
     ])
     return out.drop("report_month")

@@ -13,10 +13,11 @@ from pricelake.operators.load import STOCK_DATA_COLUMNS
 
 MASTER_COLUMNS = ("row_no", "country", "ticker", "currently_use", "attr1", "attr2", "market_rank")
 
-# Table layout for the published price table: primary key (ticker, date).
+# Column types of a price table that does not exist yet, in Spark's names. Spark adds no
+# primary key: create the table beforehand to have one on (ticker, date).
 STOCK_DATA_DDL_TYPES = (
-    "ticker VARCHAR(32), date DATE, country VARCHAR(64), open DOUBLE PRECISION, high DOUBLE PRECISION, "
-    "low DOUBLE PRECISION, close DOUBLE PRECISION, adj_close DOUBLE PRECISION, volume BIGINT"
+    "ticker VARCHAR(32), date DATE, country VARCHAR(64), open DOUBLE, high DOUBLE, "
+    "low DOUBLE, close DOUBLE, adj_close DOUBLE, volume BIGINT"
 )
 
 
@@ -43,7 +44,7 @@ def publish_stock_data(bars: DataFrame, url: str, table: str = "stock_data", pro
                        partitions: int = 16, batch_size: int = 10_000) -> DataFrame:
     """Replace the contents of the database's ``stock_data`` with ``bars`` and read it back.
 
-    ``bars`` holds one row per (ticker, date), so the table's primary key
+    ``bars`` holds one row per (ticker, date), so a primary key on them
     holds after every run; a rerun truncates and rewrites, leaving one row per
     key. The table keeps its definition (and key) across runs because it is
     truncated, not dropped.

@@ -20,6 +20,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def _new_version() -> str:
@@ -36,12 +37,17 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _commit(spark: SparkSession, root: str, name: str, version: str, data_path: str, file_format: str) -> None:
-    """Write the commit record of ``version``: hidden temporary file, then rename."""
+def _commit(spark: SparkSession, root: str, name: str, version: str, data_path: str, file_format: str,
+            schema: StructType) -> None:
+    """Write the commit record of ``version``: hidden temporary file, then rename.
+
+    It keeps the schema, so that partition values are read back with the type they had.
+    """
     record = json.dumps({
         "version": version,
         "path": data_path,
         "format": file_format,
+        "schema": schema.json(),
         "committed_at": _dt.datetime.now(_dt.timezone.utc).isoformat(),
     })
     commits = f"{table_root(root, name)}/_commits"
@@ -73,7 +79,7 @@ def publish(
     if file_format == "csv":
         writer = writer.option("header", "true")
     writer.save(data_path)
-    _commit(df.sparkSession, root, name, version, data_path, file_format)
+    _commit(df.sparkSession, root, name, version, data_path, file_format, df.schema)
     return _read_version(df.sparkSession, data_path, file_format, df.schema).select(*df.columns)
 
 
@@ -110,7 +116,7 @@ def read_published(spark: SparkSession, root: str, name: str, schema=None) -> Da
     latest = latest_version(spark, root, name)
     if latest is None:
         raise FileNotFoundError(f"table {name} has no committed version under {root}")
-    return _read_version(spark, latest["path"], latest["format"], schema)
+    return _read_version(spark, latest["path"], latest["format"], schema or StructType.fromJson(json.loads(latest["schema"])))
 
 
 def publish_appended(base: DataFrame, additions: DataFrame, root: str, name: str) -> DataFrame:
@@ -125,7 +131,7 @@ def publish_appended(base: DataFrame, additions: DataFrame, root: str, name: str
     data_path = f"{table_root(root, name)}/v={version}"
     base.write.mode("error").parquet(data_path)
     additions.select(*base.columns).write.mode("append").parquet(data_path)
-    _commit(spark, root, name, version, data_path, "parquet")
+    _commit(spark, root, name, version, data_path, "parquet", base.schema)
     return _read_version(spark, data_path, "parquet", base.schema).select(*base.columns)
 
 
@@ -154,9 +160,9 @@ class VersionWriter:
     def commit(self) -> DataFrame:
         if not self.written:
             self.spark.createDataFrame([], self.schema).write.mode("error").parquet(f"{self.data_path}/part=none")
-        _commit(self.spark, self.root, self.name, self.version, self.data_path, "parquet")
-        names = [f.name for f in self.spark.createDataFrame([], self.schema).schema.fields]
-        return _read_version(self.spark, self.data_path, "parquet").select(*names)
+        schema = self.spark.createDataFrame([], self.schema).schema
+        _commit(self.spark, self.root, self.name, self.version, self.data_path, "parquet", schema)
+        return _read_version(self.spark, self.data_path, "parquet", schema).select(*schema.names)
 
 
 def publish_together(root: str, tables: list[tuple[DataFrame, str, tuple[str, ...]]]) -> list[DataFrame]:

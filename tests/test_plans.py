@@ -53,13 +53,21 @@ def test_headline_ranking_reads_only_deciding_lines(spark):
     assert "GreaterThanOrEqual(date_text,2025-06)" in plan and "LessThan(date_text,2025-07)" in plan
 
 
-def test_hashed_vectors_extract_tokens_once_per_text(spark):
-    import time
+def test_hashed_vectors_take_tokens_once_per_text(spark):
+    from pyspark.sql import functions as F
 
-    from pricelake.plans import questions
+    from pricelake.operators import retrieval
 
-    # Spark copies an expression into an array lambda and evaluates it per element; if the token
-    # extraction were inside the per-dimension lambda this would take minutes, not seconds.
-    start = time.perf_counter()
-    questions.hashed_term_vectors(spark, data_dir("sf0.01")).collect()
-    assert time.perf_counter() - start < 90
+    texts = spark.read.parquet(f"{data_dir('sf0.01')}/questions.parquet")
+    assert _plan(texts.select(retrieval.hashed_term_vector(F.col("text")).alias("v"))).count("regexp_extract_all") == 1
+
+
+def test_snapshot_comparison_reads_the_lines_once(spark):
+    from pricelake.plans import quality
+
+    source = data_dir("sf0.01")
+    for job in (quality.snapshot_diff, quality.flagged_diff_rows, quality.qc_summary, quality.qc_failure_ledger,
+                quality.ticker_diff_report, quality.restatement_rate_by_market, quality.drop_stale_tickers,
+                quality.require_min_history, quality.monthly_gaps, quality.monthly_coverage_history,
+                prices.join_daily_monthly, prices.month_end_close_with_change):
+        assert job(spark, source)._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1

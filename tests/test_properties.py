@@ -58,11 +58,9 @@ def test_partitioning_and_reload_do_not_change_results(spark, lines):
 def test_snapshot_against_itself_has_no_differences(spark, lines):
     raw = _frame(spark, lines).where(F.col("snapshot") == "new")
     both = raw.unionByName(raw.withColumn("snapshot", F.lit("old")))
-    parsed = load.valid_bars(both)
-    diff = quality.snapshot_diff(quality.snapshot_month_ends(parsed), quality.ticker_presence(both),
-                                 dt.date(2030, 1, 1))
+    diff = quality.snapshot_diff(quality.compare_snapshots(load.parse_bars(both), dt.date(2030, 1, 1)))
     assert diff.count() == 0
-    assert quality.changed_rows(parsed, quality.ticker_presence(both)).count() == 0
+    assert quality.changed_rows(load.valid_bars(both), quality.ticker_presence(both)).count() == 0
 
 
 @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
