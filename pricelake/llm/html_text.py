@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -17,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.config import checkpoint_dir
+
 #: Elements that never hold article text, and words in class, id or role that say the same.
 ASIDE_TAGS = frozenset("head nav header footer aside form button select textarea iframe noscript template svg object dialog menu".split())
 ASIDE_NAMES = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent disclaimer footer header menu modal nav navbar navigation newsletter notice popup promo promotion related share sidebar social sponsor sponsored subscribe widget".split())
@@ -155,10 +158,17 @@ def extract_main_text(pages: DataFrame, samples: int = 6) -> DataFrame:
     The wrapper of a host is learned from at most ``samples`` of its pages; each page is then
     read whole. A null page gives an empty text. Pages without a url share one wrapper.
     """
+    def written(table: DataFrame) -> DataFrame:
+        path = f"{checkpoint_dir(pages.sparkSession)}/wrappers-{uuid.uuid4().hex}"
+        table.write.parquet(path)
+        return pages.sparkSession.read.parquet(path)
+
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][^:/]*://(?:[^/@]*@)?([^/:?#]+)", 1)), F.lit(""))
     rows = pages.select("page_id", "url", "html", host.alias("host"))
     draw = F.xxhash64("page_id")
-    chosen = rows.where("html IS NOT NULL").groupBy("host", F.pmod(draw, F.lit(samples)).alias("slot")).agg(F.min_by("page_id", draw).alias("page_id")).select("page_id")
+    # The lists of chosen pages and of wrappers are written first: Spark then knows their sizes before
+    # it plans the joins, and moves the pages themselves only if a list is too long to send to them.
+    chosen = written(rows.where("html IS NOT NULL").groupBy("host", F.pmod(draw, F.lit(samples)).alias("slot")).agg(F.min_by("page_id", draw).alias("page_id")).select("page_id"))
     learned = rows.select("page_id", "html", "host").join(chosen, "page_id").groupBy("host").applyInPandas(
         lambda found: pd.DataFrame({"host": found.host[:1], "path": [content_path(found.sort_values("page_id").html.dropna().unique()[:samples].tolist() or [""])]}), "host string, path string")
 
@@ -167,4 +177,4 @@ def extract_main_text(pages: DataFrame, samples: int = 6) -> DataFrame:
             texts = [main_text(page, path or "") if page else "" for page, path in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    return rows.join(learned, "host", "left").select(F.col("page_id").cast("long"), "url", "html", "path").mapInArrow(extract, "page_id long, url string, text string")
+    return rows.join(written(learned), "host", "left").select(F.col("page_id").cast("long"), "url", "html", "path").mapInArrow(extract, "page_id long, url string, text string")
