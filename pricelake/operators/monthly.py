@@ -92,11 +92,11 @@ def market_month_leaderboard(monthly: DataFrame, n: int = 10) -> DataFrame:
     return ranked.where(F.col("rank") <= n)
 
 
-def peak_row(monthly: DataFrame) -> DataFrame:
-    """The single greatest percent gain; ties to the earliest month, then ticker."""
-    rows = monthly.where(F.col("monthly_change_pct").isNotNull())
-    order = [F.col("monthly_change_pct").desc(), F.col("month_start_date").asc(), F.col("ticker").asc()]
-    return rows.orderBy(*order).limit(1).select("ticker", "month_start_date", "monthly_change_pct")
+def peak_row(monthly: DataFrame, column: str = "monthly_change_pct") -> DataFrame:
+    """The row with the greatest value of ``column``; ties to the earliest month, then ticker."""
+    rows = monthly.where(F.col(column).isNotNull())
+    order = [F.col(column).desc(), F.col("month_start_date").asc(), F.col("ticker").asc()]
+    return rows.orderBy(*order).limit(1).select("ticker", "month_start_date", column)
 
 
 def market_monthly_breadth(monthly: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pricelake.operators.answers import run_answers, runnable_answers
-from pricelake.operators.monthly import select_prices
+from pricelake.operators.answers import RESULT_SCHEMA, answer_rows, run_answers, runnable_answers
+from pricelake.operators.monthly import peak_row, select_prices
 from pricelake.sources.price_files import qualified
 
 
@@ -17,15 +17,26 @@ def test_answers_run_whole(spark):
         (2, 2, "SELECT a.id, b.id, NULL AS x, a.id * 2 FROM numbers a JOIN numbers b ON a.id = b.id WHERE a.id = 3"),
         (3, 3, "SELECT nope FROM numbers"),
         (4, 4, "DELETE FROM numbers"),
+        (5, 5, "SELECT nope FROM numbers"),
     ], "answer_id long, question_id long, text string")
-    out = []
-    run_answers(spark, runnable_answers(raw), lambda df, part: out.extend(df.collect()))
+    found = []
+    run_answers(spark, runnable_answers(raw), lambda df, part: found.extend(df.collect()))
+    assert sum(r.row_json is None for r in found) == 3  # equal queries run once
+    out = answer_rows(runnable_answers(raw), spark.createDataFrame(found, RESULT_SCHEMA)).orderBy("answer_id", "position").collect()
     rows = {i: [r.row_json for r in out if r.answer_id == i and r.row_json] for i in range(1, 5)}
     assert [json.loads(r)["id"] for r in rows[1]] == list(range(49, 39, -1))
     assert rows[2] == ['{"id":3,"id":3,"x":null,"(id * 2)":6}']
     status = {r.answer_id: (r.status, r.error) for r in out if r.row_json is None}
     assert status[3][0] == "error" and "nope" in status[3][1] and "\n" in status[3][1]
     assert status[4] == ("not_query", None)
+    assert status[5] == status[3]
+
+
+def test_peak_of_any_column(spark):
+    months = spark.sql("SELECT * FROM VALUES ('A', date'2020-01-01', 5D, 1D), ('B', date'2020-02-01', 9D, NULL) "
+                       "AS t(ticker, month_start_date, monthly_close, monthly_change_pct)")
+    assert [r.ticker for r in peak_row(months).collect()] == ["A"]
+    assert [r.monthly_close for r in peak_row(months, "monthly_close").collect()] == [9.0]
 
 
 def test_prices_by_month_of_every_year_and_by_no_ticker(spark):

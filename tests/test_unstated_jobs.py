@@ -68,7 +68,7 @@ def test_prompts_hold_context_and_question(spark):
 def test_answers_run_and_record_status(spark):
     source = data_dir("sf0.01")
     results = questions.run_answer_sql(spark, source)
-    cleaned = {r.answer_id: r for r in answers.clean_sql_answers(
+    cleaned = {r.answer_id: r for r in answers.runnable_answers(
         spark.read.parquet(f"{source}/model_answers.parquet")).collect()}
     status = {r.answer_id: r.status for r in results.where(F.col("row_json").isNull()).collect()}
     assert status.keys() == cleaned.keys()
@@ -78,6 +78,8 @@ def test_answers_run_and_record_status(spark):
         elif status[aid] == "ok":
             n = results.where((F.col("answer_id") == aid) & F.col("row_json").isNotNull()).count()
             assert n == answers.answer_query(spark, a.sql).count()
+            if "-- top gains" in a.sql:
+                assert n == 10
 
 
 def test_question_batch_accounts_for_every_question(spark):
