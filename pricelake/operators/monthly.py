@@ -33,7 +33,7 @@ MONTHLY_COLUMNS = (
 )
 
 
-def _change() -> list[Column]:
+def monthly_change_columns() -> list[Column]:
     """Amount and percent of change from the previous month's close to this month's."""
     amt = F.col("monthly_close") - F.col("prev_monthly_close")
     pct = F.try_divide(amt, F.nullif(F.col("prev_monthly_close"), F.lit(0.0))) * F.lit(100.0)
@@ -55,7 +55,7 @@ def build_monthly_change(bars: DataFrame) -> DataFrame:
         F.col("last.close").alias("monthly_close"),
         prev.alias("prev_monthly_close"),
     )
-    return out.select(*MONTHLY_COLUMNS[:5], *_change())
+    return out.select(*MONTHLY_COLUMNS[:5], *monthly_change_columns())
 
 
 def latest_n(df: DataFrame, n: int, order_col: str, key: str = "ticker") -> DataFrame:
@@ -155,7 +155,7 @@ def join_daily_monthly(bars: DataFrame) -> DataFrame:
         .where(F.col("monthly_close").isNotNull())
     )
     return rows.select("ticker", "date", "country", "open", "high", "low", "close", "adj_close", "volume",
-                       "month_start_date", "monthly_close", "prev_monthly_close", *_change())
+                       "month_start_date", "monthly_close", "prev_monthly_close", *monthly_change_columns())
 
 
 def month_end_close_with_change(bars: DataFrame) -> DataFrame:
@@ -169,7 +169,7 @@ def month_end_close_with_change(bars: DataFrame) -> DataFrame:
         F.max_by("close", F.when(F.col("close").isNotNull(), F.col("date"))).alias("monthly_close"),
     ).where(F.col("monthly_close").isNotNull())
     prev = F.lag("monthly_close").over(Window.partitionBy("ticker").orderBy("month_start_date"))
-    return months.withColumn("prev_monthly_close", prev).select("ticker", "date", "close", _change()[1])
+    return months.withColumn("prev_monthly_close", prev).select("ticker", "date", "close", monthly_change_columns()[1])
 
 
 def select_prices(bars: DataFrame, country: str | None = None, year: int | None = None,

@@ -30,6 +30,26 @@ def retry_worklist(attempts: DataFrame) -> DataFrame:
                           (left > 0).alias("retry"))
 
 
+def symbol_download_status(active: DataFrame, freshness: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Every active symbol with its last date, how the last attempt ended and whether to retry.
+
+    Prices name tickers with '.' where symbols may have '_'. Status is 'missing' without
+    prices, 'up_to_date' if they end exactly at the cutoff, else 'outdated'.
+    """
+    prices = freshness.select("country", F.col("ticker").alias("price_ticker"), "last_date", "fresh")
+    tried = attempts.groupBy("country", "ticker").agg(
+        F.max_by("outcome", F.struct("attempted_at", "attempt_id")).alias("last_outcome"), F.count_distinct("round").cast("int").alias("rounds")
+    )
+    status = F.when(F.col("last_date").isNull(), "missing").when(F.col("fresh"), "up_to_date").otherwise("outdated")
+    return (
+        active.select("country", "ticker", F.translate("ticker", "_", ".").alias("price_ticker"))
+        .join(prices, ["country", "price_ticker"], "left").join(tried, ["country", "ticker"], "left")
+        .join(retry_worklist(attempts).select("country", "ticker", "retry"), ["country", "ticker"], "left")
+        .select("country", "ticker", "last_date", status.alias("status"), "last_outcome",
+                F.coalesce("rounds", F.lit(0)).alias("rounds_used"), F.coalesce("retry", F.lit(False)).alias("retry"))
+    )
+
+
 def _ticker_rounds(attempts: DataFrame) -> DataFrame:
     """One row per (country, round, ticker) with whether it recovered in that round."""
     return attempts.groupBy("country", "round", "ticker").agg(
@@ -112,3 +132,23 @@ ATTEMPT_OUTCOME_SUMMARY_SQL = """
 SELECT country, round, outcome, count(DISTINCT ticker) AS n_tickers, count(*) AS n_attempts
 FROM fetch_attempts GROUP BY country, round, outcome
 """
+
+
+def _download_status_sql() -> str:
+    from pricelake.operators.freshness import TICKER_FRESHNESS_SQL
+    from pricelake.operators.symbols import ACTIVE_SYMBOLS_SQL
+
+    return f"""
+WITH tried AS (SELECT country, ticker, arg_max(outcome, (attempted_at, attempt_id)) AS last_outcome, count(DISTINCT round)::INTEGER AS rounds
+               FROM fetch_attempts GROUP BY country, ticker)
+SELECT a.country, a.ticker, f.last_date,
+       CASE WHEN f.last_date IS NULL THEN 'missing' WHEN f.last_date = DATE '2026-11-30' THEN 'up_to_date' ELSE 'outdated' END AS status,
+       t.last_outcome, coalesce(t.rounds, 0) AS rounds_used, coalesce(w.retry, false) AS retry
+FROM ({ACTIVE_SYMBOLS_SQL}) a
+LEFT JOIN ({TICKER_FRESHNESS_SQL}) f ON f.country = a.country AND f.ticker = replace(a.ticker, '_', '.')
+LEFT JOIN tried t ON t.country = a.country AND t.ticker = a.ticker
+LEFT JOIN ({RETRY_WORKLIST_SQL}) w ON w.country = a.country AND w.ticker = a.ticker
+"""
+
+
+SYMBOL_DOWNLOAD_STATUS_SQL = _download_status_sql()

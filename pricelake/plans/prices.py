@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pricelake.config import checkpoint_dir, warehouse_dir
 from pricelake.functions.columns import canonical_ticker
-from pricelake.operators import charts, load, monthly
+from pricelake.operators import charts, history, load, monthly
 from pricelake.sources.landed import read_landed
 from pricelake.sources.storage import publish, publish_together
 
@@ -151,3 +151,23 @@ def series_data(spark: SparkSession, source_dir: str) -> DataFrame:
 def monthly_volume_peak(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each ticker's busiest month of every year by total traded volume."""
     return monthly.monthly_volume_peak(stock_data(spark, source_dir))
+
+
+def ticker_risk_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much each ticker's months vary, and its deepest fall from a high."""
+    return history.ticker_risk_report(stock_data(spark, source_dir))
+
+
+def calendar_month_seasonality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each ticker's January, February and so on turned out over the years."""
+    return history.calendar_month_seasonality(monthly_change(spark, source_dir))
+
+
+def column_peaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Greatest value of every numeric price column by market and year."""
+    return history.column_peaks(stock_data(spark, source_dir))
+
+
+def bar_revision_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each daily bar, so that restated prices can be traced."""
+    return history.bar_revision_history(load.valid_bars(read_landed(spark, source_dir, "price_bars")))

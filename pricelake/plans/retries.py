@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.operators import retries
+from pricelake.plans.quality import ticker_freshness
+from pricelake.plans.symbols import active_symbols
 from pricelake.sources.landed import read_landed
 
 
@@ -26,3 +28,8 @@ def retry_rounds_until_stall(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def attempt_outcome_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return retries.attempt_outcome_summary(_attempts(spark, source_dir))
+
+
+def symbol_download_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left to download: every active symbol with its prices' state and its last attempt."""
+    return retries.symbol_download_status(active_symbols(spark, source_dir), ticker_freshness(spark, source_dir), _attempts(spark, source_dir))
