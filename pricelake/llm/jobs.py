@@ -54,7 +54,7 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document without the passages of three or more lines that an earlier one holds."""
+    """Every document without the passages of three or more sentences that an earlier one holds."""
     return remove_repeated_lines(read_landed(spark, source_dir, "documents"))
 
 

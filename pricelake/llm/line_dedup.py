@@ -1,8 +1,9 @@
-"""Removal of passages repeated line for line, with DataFrame functions only.
+"""Removal of passages repeated sentence for sentence, with DataFrame functions only.
 
-Every three consecutive lines of a document form a window. A window seen before, in an
-earlier document or further up in the same one, marks its three lines; overlapping windows
-merge into longer passages, and the marked lines go.
+Lines are cut into sentences, and every three consecutive ones of a document form a window,
+also across lines; a shorter text is one window. A window seen before, in an earlier document
+or further up in the same one, marks its sentences; overlapping windows merge into longer
+passages, and the marked sentences go.
 """
 
 from __future__ import annotations
@@ -11,34 +12,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 3
+#: The end of a sentence within a line, with the blanks after it. Initials, short titles and list numbers end none.
+SENTENCE_END = (
+    r"""[.!?…؟۔।。！？](?:(?:(?<!\.)|(?<=(?:[\p{Ll}\p{Lo}\p{M}]{2}|\p{N}{3}|[)%\]"'”’»])\.))["'”’»)\]」』）]?[^\S\n]++(?=\S)"""
+    r"""|(?<=[。！？])[”’」』）]?(?=[^\s。！？”’」』）]))"""
+)
+
+
+def _sentences(text: Column) -> Column:
+    """The sentences of all lines of a text, each with the blanks after it."""
+    return F.split(F.regexp_replace(text, F.lit(SENTENCE_END), F.lit("$0\n")), "\n")
 
 
 def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = WINDOW) -> DataFrame:
-    """The line numbers that later occurrences of repeated windows cover, by document.
+    """The numbers of the sentences that later occurrences of repeated windows cover, by document.
 
     Returns ``id``, ``text_hash`` and ``lines`` (distinct numbers from 0). The first
-    occurrence stays: that of the smallest id, and in it the topmost. Lines are compared
+    occurrence stays: that of the smallest id, and in it the topmost. Sentences are compared
     without surrounding blanks; windows of blank lines only do not count. Documents without
     an id come last.
     """
-    line = F.transform(F.split(F.col(text_column), "\n"), lambda x: F.xxhash64(F.trim(x)))
-    text_hash = F.array_repeat(F.xxhash64(text_column), F.size(F.split(F.col(text_column), "\n")))
-    runs = F.arrays_zip(text_hash.alias("text_hash"), *[F.slice(line, k + 1, 1 << 30).alias(f"l{k}") for k in range(width)])
+    hashed = F.transform(_sentences(F.col(text_column)), lambda x: F.xxhash64(F.trim(x)))
+    runs = F.arrays_zip(*[F.slice("hashed", k + 1, 1 << 30).alias(f"l{k}") for k in range(width)])
     hashes = [F.col(f"run.l{k}") for k in range(width)]
+    last = sum((h.isNotNull().cast("int") for h in hashes), F.col("line") - 1)
     windows = (
         docs.where(F.col(text_column).isNotNull())
-        .select(_order(F.col(id_column)).alias("id"), F.posexplode(runs).alias("line", "run"))
-        .where(hashes[-1].isNotNull() & ~F.forall(F.array(*hashes), lambda h: h == F.xxhash64(F.lit(""))))
-        .select("id", "run.text_hash", "line", F.xxhash64(*hashes).alias("h1"), F.xxhash64(F.lit(1), *hashes).alias("h2"))
+        .select(_order(F.col(id_column)).alias("id"), F.xxhash64(text_column).alias("text_hash"), hashed.alias("hashed"))
+        .select("id", "text_hash", F.posexplode(runs).alias("line", "run"))
+        .where((hashes[-1].isNotNull() | (F.col("line") == 0)) & F.exists(F.array(*hashes), lambda h: h != F.xxhash64(F.lit(""))))
+        .select("id", "text_hash", last.alias("last"), F.xxhash64(*hashes).alias("h1"), F.xxhash64(F.lit(1), *hashes).alias("h2"))
     )
     repeated = windows.groupBy("h1", "h2").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     found = windows.join(repeated.hint("shuffle_hash"), ["h1", "h2"])
-    own = F.array_sort(F.collect_list(F.struct("h1", "h2", "line", (F.col("id") == F.col("first")).alias("original"))))
+    own = F.array_sort(F.collect_list(F.struct("h1", "h2", "last", (F.col("id") == F.col("first")).alias("original"))))
     return (
         found.groupBy("id", "text_hash").agg(own.alias("own"))
         .select("id", "text_hash", F.arrays_zip(F.col("own").alias("w"), F.concat(F.array(F.lit(None)), F.col("own")).alias("above")).alias("pairs"))
         .select("id", "text_hash", F.filter("pairs", lambda x: ~x["w"]["original"] | ((x["w"]["h1"] == x["above"]["h1"]) & (x["w"]["h2"] == x["above"]["h2"]))).alias("later"))
-        .select("id", "text_hash", F.array_distinct(F.flatten(F.transform("later", lambda x: F.sequence(x["w"]["line"], x["w"]["line"] + width - 1)))).alias("lines"))
+        .select("id", "text_hash", F.array_distinct(F.flatten(F.transform("later", lambda x: F.sequence(F.greatest(x["w"]["last"] - width + 1, F.lit(0)), x["w"]["last"])))).alias("lines"))
         .where(F.size("lines") > 0)
     )
 
@@ -48,16 +60,21 @@ def _order(doc_id: Column) -> Column:
 
 
 def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = WINDOW) -> DataFrame:
-    """``docs`` with repeated lines removed from its text, and their number in ``n_removed_lines``.
+    """``docs`` without repeated passages in its text; ``n_removed_lines`` counts what went.
 
-    Texts of fewer than ``width`` lines, null and empty texts stay as they are. Rows with the
-    same id are versions of one document and no repeats of each other. A document that loses
-    every line is left with an empty text. All other columns stay.
+    Each sentence of a line counts, and a line without sentence ends counts as one. What stays
+    keeps its blanks and line breaks; a line goes with its last sentence. A text of fewer than
+    ``width`` sentences goes if an earlier one is the same; null and blank texts stay as they
+    are. Rows with the same id are versions of one document and no repeats of each other. A
+    document that loses every sentence is left with an empty text. All other columns stay.
     """
     marked = repeated_lines(docs, id_column, text_column, width)
     marked = marked.select(F.col("id").alias("_marked_id"), F.col("text_hash").alias("_marked_hash"), F.col("lines").alias("_marked_lines"))
     text = F.col(text_column)
-    kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("_marked_lines", i)), "\n")
     joined = docs.join(marked.hint("shuffle_hash"), (_order(F.col(id_column)) == F.col("_marked_id")) & (F.xxhash64(text) == F.col("_marked_hash")), "left")
-    out = {text_column: F.when(F.col("_marked_lines").isNull(), text).otherwise(kept), "n_removed_lines": F.coalesce(F.size("_marked_lines"), F.lit(0))}
-    return joined.withColumns(out).select(*docs.columns, "n_removed_lines")
+    numbered = F.flatten(F.transform(F.split(text, "\n"), lambda line, n: F.transform(_sentences(line), lambda x: F.struct(n.alias("line"), x.alias("text")))))
+    kept = F.when(F.col("_marked_lines").isNotNull(), F.filter(numbered, lambda _, i: ~F.array_contains("_marked_lines", i)))
+    pairs = F.arrays_zip(F.col("_kept").alias("x"), F.concat(F.slice("_kept", 1, 1), F.col("_kept")).alias("above"))
+    rest = F.array_join(F.transform(pairs, lambda p: F.concat(F.when(p["x"]["line"] != p["above"]["line"], "\n").otherwise(""), p["x"]["text"])), "")
+    out = {text_column: F.when(F.col("_marked_lines").isNull(), text).otherwise(rest), "n_removed_lines": F.coalesce(F.size("_marked_lines"), F.lit(0))}
+    return joined.withColumn("_kept", kept).withColumns(out).select(*docs.columns, "n_removed_lines")

@@ -82,10 +82,10 @@ def test_repeated_lines(spark, rows):
     for i, text, *_ in rows:
         lines = text.split("\n") if text is not None else []
         gone = set()
-        for k in range(len(lines) - 2):
+        for k in range(max(1, len(lines) - 2)):
             window = tuple(x.strip(" ") for x in lines[k:k + 3])
             if any(window):
-                gone |= {k, k + 1, k + 2} if window in seen else set()
+                gone |= set(range(k, k + 3)) if window in seen else set()
                 seen.add(window)
         expected[i] = None if text is None else "\n".join(x for k, x in enumerate(lines) if k not in gone)
     found = remove_repeated_lines(spark.createDataFrame(rows, SCHEMA))
@@ -93,6 +93,17 @@ def test_repeated_lines(spark, rows):
     assert remove_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_repeated_sentences(spark):
+    shared = "Rain fell all night. Was the bridge safe? Nobody went to look."
+    texts = [
+        f"First of all.\n{shared}", f"New start. {shared} New end.", f"One more. {shared}\nLast line.", f"{shared}  Alone here.", "Short one. Two.", "Short one. Two.",
+        "Books by J. R. R. Tolkien sell.", "Films of J. R. R. Tolkien's books.", "雨下了一夜。桥安全吗？没有人去看。", "新的。雨下了一夜。桥安全吗？没有人去看。",
+    ]
+    found = remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.text for r in found] == [texts[0], "New start. New end.", "One more. \nLast line.", "Alone here.", texts[4], "", *texts[6:9], "新的。"]
+    assert [r.n_removed_lines for r in found] == [0, 3, 3, 3, 0, 2, 0, 0, 0, 3]
+
+
 def test_repeated_passages(spark, rows):
     seen, expected = {}, {}
     for i, text, *_ in rows:
