@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from pricelake.config import checkpoint_dir
 
-#: Elements that never hold article text, and words in class, id or role that say the same.
+#: Elements that never hold article text, and names in class, id or role that say the same of any but FRAME_TAGS.
 ASIDE_TAGS = frozenset("head nav header footer aside form button select textarea iframe noscript template svg object dialog menu".split())
 ASIDE_NAMES = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent disclaimer footer header menu modal nav navbar navigation newsletter notice popup promo promotion related share sidebar social sponsor sponsored subscribe widget".split())
+FRAME_TAGS = frozenset("html body main article".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE_TAGS = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 RAW_TAGS = frozenset(("script", "style"))
@@ -43,7 +44,7 @@ class Node:
     def __init__(self, tag: str, attributes: str = "") -> None:
         names = " ".join("".join(x) for x in _NAMES.findall(attributes)).lower()
         self.tag, self.label = tag, f"{tag}.{names}" if names else tag
-        self.aside = tag in ASIDE_TAGS or not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+        self.aside = tag in ASIDE_TAGS or (tag not in FRAME_TAGS and not ASIDE_NAMES.isdisjoint(names.split()))
         self.parts: list[Node | str] = []
 
     def children(self) -> list[Node]:

@@ -155,3 +155,8 @@ def test_page_text(spark):
     assert all(found[i] == f"Head {i} A & b{i} c d e{i}" for i in range(8))
     assert found[90] == "plain text" and found[91] == "" and found[92].endswith("deep")
     assert main_text("<p>a</p><p>b</p>", "") == "a b"
+
+
+def test_page_frames_are_no_asides():
+    page = '<body class="has-sidebar menu"><main class="no-sidebar"><article class="post category-social"><div class="ad-free">text</div><div class="box ad">buy</div></article></main></body>'
+    assert main_text(page, "") == "text"
