@@ -2,7 +2,7 @@
 
 A few pages of each host are parsed to trees and aligned by simple tree matching. Nodes with
 the same text in all of them belong to the template, nodes whose text varies are content. The
-deepest node that holds nearly all varying text is the host's content node; every page of the
+deepest node that holds all varying text is the host's content node; every page of the
 host is read from there.
 """
 
@@ -122,8 +122,8 @@ def matched(left: Node, right: Node) -> tuple[int, list[tuple[Node, Node]]]:
     return size + 1, found
 
 
-def content_path(pages: list[str], share: float = 0.9) -> str:
-    """Labels from the top to the deepest node that holds ``share`` of the text that varies between pages."""
+def content_path(pages: list[str]) -> str:
+    """Labels from the top to the deepest node that holds all of the text that varies between pages."""
     trees = [parse(page) for page in pages]
     own = lambda node: " ".join(" ".join(x for x in node.parts if isinstance(x, str)).split())
     constant: dict[int, int] = {}
@@ -137,7 +137,7 @@ def content_path(pages: list[str], share: float = 0.9) -> str:
         return total
 
     weights: dict[int, int] = {}
-    least, node, path = share * weigh(trees[0]), trees[0], []
+    least, node, path = weigh(trees[0]), trees[0], []
     while least and (below := next((x for x in node.children() if weights[id(x)] >= least and x.tag not in INLINE_TAGS and x.tag != "p"), None)):
         node = below
         path.append(node.label)

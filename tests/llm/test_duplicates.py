@@ -10,7 +10,7 @@ import pytest
 
 from pricelake.llm.components import connected_components
 from pricelake.llm.decontamination import build_index, search_index
-from pricelake.llm.html_text import extract_main_text, main_text
+from pricelake.llm.html_text import content_path, extract_main_text, main_text
 from pricelake.llm.jaccard_join import similar_documents
 from pricelake.llm.line_dedup import remove_repeated_lines
 from pricelake.llm.packing import pack_documents
@@ -160,3 +160,8 @@ def test_page_text(spark):
 def test_page_frames_are_no_asides():
     page = '<body class="has-sidebar menu"><main class="no-sidebar"><article class="post category-social"><div class="ad-free">text</div><div class="box ad">buy</div></article></main></body>'
     assert main_text(page, "") == "text"
+
+
+def test_title_and_lead_stay_beside_a_long_body():
+    pages = [f'<body><p>Site</p><article><h1>Head {i}</h1><p>Lead {i}</p><div class="body"><p>{f"long {i} " * 90}</p></div></article></body>' for i in range(4)]
+    assert main_text(pages[1], content_path(pages)).startswith("Head 1 Lead 1 long 1")
