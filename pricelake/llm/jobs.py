@@ -7,9 +7,13 @@ document id, so that the model can be judged on texts it has not seen.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelake.config import warehouse_dir
 from pricelake.llm.decontamination import build_index, search_index
 from pricelake.llm.html_text import extract_main_text
 from pricelake.llm.jaccard_join import similar_documents
@@ -18,6 +22,7 @@ from pricelake.llm.line_dedup import remove_repeated_lines
 from pricelake.llm.packing import pack_documents
 from pricelake.llm.passages import remove_repeated_passages
 from pricelake.llm.quality import fit_quality_model, quality_score
+from pricelake.llm.token_files import read_token_files, write_token_files
 from pricelake.llm.toxicity import fit_toxicity_model, toxicity_score
 from pricelake.llm.vector_dedup import similar_vectors
 from pricelake.sources.landed import read_landed
@@ -100,3 +105,15 @@ def documents_without_repeated_passages(spark: SparkSession, source_dir: str) ->
     """What is left of every document without strings of 50 bytes that an earlier one holds."""
     found = remove_repeated_passages(read_landed(spark, source_dir, "documents"))
     return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_tokens(spark: SparkSession, source_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Write all documents as token files to the warehouse; where each starts, its length and a checksum of its ids.
+
+    Each document ends with id 0. The vocabulary is ``byte_bpe_50k.json`` of the folder that
+    TOKENIZER_DIR names, unless another file is given.
+    """
+    path = f"{warehouse_dir(spark)}/token_files/{uuid.uuid4().hex}"
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    write_token_files(read_landed(spark, source_dir, "documents"), path, tokenizer_file)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
