@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.config import checkpoint_dir
-from pricelake.llm.components import block_cells, connected_components
+from pricelake.llm.components import block_cells, connected_components, stored
 from pricelake.llm.textblocks import mix, text_blocks, word_hashes
 
 _WORD = np.ones(256, np.bool_)
@@ -93,7 +93,7 @@ def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
     for band in (own, own - 1) if own else (own,):
         bound = int(bounds[band])
         few = bound < 8
-        spare = 1 if not bound else (3 if bound == 1 else 2) if few else 4 + bound // 50
+        spare = 1 if not bound else (3 if bound == 1 else 2) if few else 4 + bound // 12
         parts = bound + spare
         edges = np.searchsorted((grams >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1))
         total = np.zeros(len(grams) + 1, np.uint64)
@@ -117,9 +117,16 @@ def _document_sets(docs: DataFrame, width: int) -> DataFrame:
             sizes, names = np.zeros(batch.num_rows, np.int64), np.full(batch.num_rows, -1, np.int64)
             for row, grams in shingle_sets(batch.column(1), width):
                 sizes[row], names[row] = len(grams), set_id(grams)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(names, mask=names < 0)], ["id", "size", "set"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(names, mask=names < 0), batch.column(2)], ["id", "size", "set", "hash"])
 
-    return docs.mapInArrow(describe, "id long, size long, set long")
+    return docs.select("id", "text", F.xxhash64("text").alias("hash")).mapInArrow(describe, "id long, size long, set long, hash long")
+
+
+def _set_texts(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One text for each set: that of the document ``chosen`` names by ``id`` and ``hash``, or of any row if none has an id."""
+    named = docs.join(chosen.where("id IS NOT NULL"), ["id", "hash"])
+    loose = docs.where("id IS NULL").groupBy("hash").agg(F.first("text").alias("text")).join(chosen.where("id IS NULL"), "hash")
+    return named.select("set", "text").union(loose.select("set", "text"))
 
 
 def _signature_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -193,11 +200,12 @@ def _profiles(texts: DataFrame, width: int) -> DataFrame:
     return texts.select("set", "text").mapInArrow(profile, "set long, size long, profile binary")
 
 
-def _possible(rows: DataFrame, percent: int) -> DataFrame:
+def _possible(rows: DataFrame, percent: int, most: int | None) -> DataFrame:
     """Set pairs of different ``root`` under one signature whose profiles do not rule out a link.
 
     Two sets differ in at least as many elements as their counts differ, bin by bin. Most
-    pairs of a large group end here, inside the task.
+    pairs of a large group end here, inside the task. With ``most``, a set names only so many
+    others of a cell, those with the closest profiles.
     """
 
     def compare(table: pa.Table) -> pa.Table:
@@ -212,7 +220,9 @@ def _possible(rows: DataFrame, percent: int) -> DataFrame:
                 others = np.arange(row + 1, end)
                 others = others[(roots[others] != roots[row]) & (not two_blocks or own[others] != own[row])]
                 bound = (100 - percent) * (sizes[others] + sizes[row]) // (100 + percent)
-                others = others[np.abs(profiles[others] - profiles[row]).sum(axis=1) <= bound]
+                apart = np.abs(profiles[others] - profiles[row]).sum(axis=1)
+                closest = np.argsort(apart, kind="stable")[:most]
+                others = others[closest][apart[closest] <= bound[closest]]
                 left.append(np.minimum(names[others], names[row]))
                 right.append(np.maximum(names[others], names[row]))
         pairs = np.unique(np.stack([np.concatenate(left), np.concatenate(right)]), axis=1)
@@ -233,7 +243,9 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     part like others but lend no id to their component.
 
     Sets that share a signature are first compared with one of them, the pivot. What that
-    leaves in different components is then compared block by block.
+    leaves in different components is compared block by block: first each set with the closest
+    one, then with the eight closest, at last with all. A group of near copies is so joined by
+    a few links for each set, not by all its pairs, and no link between components is missed.
     """
     checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
@@ -241,17 +253,21 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     parts = 1 + (sets.agg(F.sum("size")).first()[0] or 0) // (2 * ROWS_PER_TASK)
     shared = _shared(_signature_rows(docs, width, percent), parts).checkpoint()
 
-    chosen = sets.where("set IS NOT NULL").groupBy("set").agg(F.min("id").alias("id"))
-    texts = docs.join(chosen.join(shared.select("set").distinct(), "set"), "id").select("set", "text").checkpoint()
+    chosen = sets.where("set IS NOT NULL").groupBy("set").agg(F.min(F.struct(F.col("id").isNull(), "id", "hash")).alias("least")).select("set", "least.id", "least.hash")
+    texts = _set_texts(docs.withColumn("hash", F.xxhash64("text")), chosen.join(shared.select("set").distinct(), "set")).checkpoint()
     stars = shared.where("set != pivot").select(F.col("pivot").alias("a"), F.col("set").alias("b")).distinct()
     links = _verified(stars, texts, width, percent).checkpoint()
 
+    profiles = _profiles(texts, width).checkpoint()
     roots = connected_components(links)
-    placed = shared.join(roots, F.col("set") == F.col("node"), "left").select("signature", "set", "pivot", F.coalesce("component", "set").alias("root"))
-    mixed = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("signature")
-    rest = placed.where("set != pivot").join(mixed, "signature").select("signature", "set", "root").checkpoint()
-    pairs = _possible(rest.join(_profiles(texts, width), "set"), percent)
-    roots = connected_components(links.union(_verified(pairs, texts, width, percent)))
+    for most in (1, 8, None):
+        placed = shared.join(roots, F.col("set") == F.col("node"), "left").select("signature", "set", "pivot", F.coalesce("component", "set").alias("root"))
+        mixed = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("signature")
+        rest = stored(placed.where("set != pivot").join(mixed, "signature").select("signature", "set", "root"))
+        if rest.isEmpty():
+            break
+        links = stored(links.union(_verified(_possible(rest.join(profiles, "set"), percent, most), texts, width, percent)))
+        roots = connected_components(links)
 
     named = chosen.join(roots, F.col("set") == F.col("node"), "left").select("set", "id", F.coalesce("component", "set").alias("root"))
     least = named.groupBy("root").agg(F.min("id").alias("component"))

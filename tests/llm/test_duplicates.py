@@ -11,7 +11,7 @@ import pytest
 from pricelake.llm.components import connected_components
 from pricelake.llm.decontamination import build_index, search_index
 from pricelake.llm.html_text import content_path, extract_main_text, main_text
-from pricelake.llm.jaccard_join import similar_documents
+from pricelake.llm.jaccard_join import signatures, similar_documents
 from pricelake.llm.line_dedup import remove_repeated_lines
 from pricelake.llm.packing import pack_documents
 from pricelake.llm.passages import remove_repeated_passages
@@ -64,6 +64,23 @@ def test_similar_documents(spark, rows):
     assert found == {i: (len(sets[i]), expected[i]) for i in sets}
 
 
+def test_rows_without_id_and_repeated_ids_join_their_group(spark):
+    words = [f"w{k}" for k in range(200)]
+    near = [" ".join(words[:k] + ["new"] + words[k + 1:]) for k in (20, 90, 160)]
+    rows = [(None, near[0]), (7, near[1]), (8, near[2]), (9, "quite another text of seven words"), (9, near[0] + " end"), (None, "alone here")]
+    found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), percent=80).collect()
+    assert sorted((r.id or 0, r.component or 0) for r in found) == [(0, 0), (0, 7), (7, 7), (8, 7), (9, 7), (9, 9)]
+    assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+@pytest.mark.parametrize("size", [300, 3000])
+def test_unrelated_sets_share_no_signature(size):
+    draw = np.random.default_rng(3)
+    names = [set(signatures(np.unique(draw.integers(0, 1 << 63, size).astype(np.uint64) * np.uint64(2)), 80).tolist()) for _ in range(60)]
+    shared = sum(bool(a & b) for k, a in enumerate(names) for b in names[:k])
+    assert shared <= 0.02 * 60 * 59 / 2
+
+
 def test_similar_vectors(spark):
     draw = np.random.default_rng(7)
     base = draw.normal(size=(60, 16))
@@ -91,6 +108,7 @@ def test_repeated_lines(spark, rows):
     found = remove_repeated_lines(spark.createDataFrame(rows, SCHEMA))
     assert {r.doc_id: r.text for r in found.collect()} == expected
     assert remove_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
+    assert {r.doc_id: r.n_removed_lines for r in remove_repeated_lines(found).collect()}.keys() == expected.keys()
 
 
 def test_repeated_sentences(spark):
