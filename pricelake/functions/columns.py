@@ -93,11 +93,16 @@ def month_start(c: Column | str) -> Column:
     return F.trunc(col_or_name(c), "MM")
 
 
-def two_decimal_percent(c: Column | str) -> Column:
-    """A percent value written with two decimals and a '%' sign.
+def two_decimals(c: Column | str) -> Column:
+    """A number written with two decimals.
 
-    The value is rounded from its exact binary value, exact ties going to the
-    even digit (``1.015`` is stored just below 1.015 and gives ``1.01%``).
+    It is rounded from its exact binary value, exact ties going to the even digit
+    (``1.015`` is stored just below 1.015 and gives ``1.01``).
     """
     value = F.nullif(col_or_name(c).cast("double"), F.lit(float("nan")))
-    return F.concat(F.call_function("format_number", value, F.lit("0.00")), F.lit("%"))
+    return F.call_function("format_number", value, F.lit("0.00"))
+
+
+def two_decimal_percent(c: Column | str) -> Column:
+    """A percent value written with two decimals and a '%' sign."""
+    return F.concat(two_decimals(c), F.lit("%"))

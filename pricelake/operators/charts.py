@@ -5,10 +5,10 @@ Gains are drawn red and losses green, as on the markets these prices come from.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.functions.columns import two_decimal_percent
+from pricelake.functions.columns import two_decimal_percent, two_decimals
 
 RISE_COLOR = "red"
 FALL_COLOR = "green"
@@ -68,6 +68,59 @@ def chart_points(rows: DataFrame) -> DataFrame:
     )
 
 
+DATE_COLUMNS = ("date", "month_start_date")
+_NUMBER = r"^[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?$"
+
+
+def _first(cells: Column, test) -> Column:
+    """The leftmost cell whose lower-case column name passes the test, or NULL."""
+    return F.get(F.filter(cells, lambda cell: test(F.lower(cell["name"]))), 0)
+
+
+def answer_charts(answers: DataFrame, results: DataFrame) -> DataFrame:
+    """Chart points of query results of any columns: one for each row that has a number to draw.
+
+    ``answers`` has ``source``, ``answer_id``, ``question_id``, ``sql`` and ``wants_ranking``;
+    ``results`` the rows of each ``sql`` by ``position``, with their ``cells``. What is drawn
+    follows from the columns, whose names ignore case:
+
+    * rankings that have a ticker and its monthly change: bars, by ticker;
+    * dates and several tickers: a line for each ticker, of its change or else its close;
+    * dates: one line, of the first column that is neither ticker nor date;
+    * anything else of two columns or more: bars of the second, labelled by the first.
+
+    A result without the column to draw has no chart. Bars go down from the greatest, points of
+    lines stay in the order of the result.
+    """
+    cells = F.col("cells")
+    found = results.where("cells IS NOT NULL").select(
+        "sql", F.col("position").alias("row"), "cells",
+        _first(cells, lambda name: name == "ticker").alias("ticker"),
+        _first(cells, lambda name: name.isin(*DATE_COLUMNS)).alias("day"),
+        _first(cells, lambda name: name == "monthly_change_pct").alias("change"),
+        F.coalesce(*[_first(cells, lambda name, part=part: F.contains(name, F.lit(part))) for part in ("monthly_change_pct", "close")]).alias("series_value"),
+        _first(cells, lambda name: ~name.isin("ticker", *DATE_COLUMNS)).alias("other"))
+    several = found.groupBy("sql").agg((F.min("ticker.value") < F.max("ticker.value")).alias("several"))
+    ranking = F.col("wants_ranking") & F.col("ticker").isNotNull() & F.col("change").isNotNull()
+    dated = F.col("day").isNotNull()
+    case = F.when(ranking, 1).when(dated & F.coalesce("several", F.lit(False)), 2).when(dated, 3).when(F.size("cells") > 1, 4)
+    value = F.when(F.col("case") == 1, F.col("change")).when(F.col("case") == 2, F.col("series_value")).when(F.col("case") == 3, F.col("other")).when(F.col("case") == 4, F.get("cells", 1))
+    label = F.when(F.col("case") < 3, F.col("ticker")).when(F.col("case") == 4, F.get("cells", 0))["value"]
+    number = F.when(F.trim("drawn.value").rlike(_NUMBER), F.col("drawn.value").try_cast("double"))
+    kind = F.when(F.col("case") == 2, "multi_line").when(F.col("case") == 3, "line").otherwise("bar")
+    points = (
+        answers.join(found.join(several, "sql"), "sql").withColumn("case", case)
+        .select("source", "answer_id", "question_id", "row", kind.alias("chart_kind"), label.alias("label"),
+                F.when(F.col("case").isin(2, 3), F.col("day.value").try_cast("date")).alias("date"), value.alias("drawn"))
+        .withColumn("value", number).where("value IS NOT NULL")
+    )
+    down = F.when(F.col("chart_kind") == "bar", F.struct((-F.col("value")).alias("value"), "label"))
+    place = F.row_number().over(Window.partitionBy("source", "answer_id").orderBy(down, "row"))
+    percent = (F.col("chart_kind") == "multi_line") | F.contains(F.lower("drawn.name"), F.lit("pct"))
+    return points.select("source", "answer_id", "question_id", "chart_kind", place.cast("long").alias("position"), "label", "date", "value",
+                         F.concat(two_decimals("value"), F.when(percent, "%").otherwise("")).alias("text"))
+
+
 # DuckDB SQL stating each result over the landed tables, used by the tests. DuckDB's
 # printf rounds the exact binary value, ties to even, as the labels require.
 

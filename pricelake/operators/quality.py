@@ -68,6 +68,44 @@ def ticker_presence(raw_bars: DataFrame) -> DataFrame:
     return seen.select("country", "ticker", presence.alias("presence"))
 
 
+def is_reported(date: Column, cutoff: dt.date, tol: float) -> Column:
+    """Whether the month-end row ``new`` counts as a difference from ``old`` (NULL if there is none)."""
+    identical = F.lit(True)
+    for c in OHLC:
+        identical = identical & F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}"))
+    within = F.abs(F.col("new.close") - F.col("old.close")) < F.lit(tol)
+    return (date != F.lit(cutoff)) & (F.col("old").isNull() | ~(identical | F.coalesce(within, F.lit(False))))
+
+
+def replace_flagged(month_ends: DataFrame, flagged: DataFrame, download: DataFrame) -> DataFrame:
+    """``month_ends`` with the new snapshot of flagged tickers replaced by a fresh download.
+
+    ``flagged`` has ``country`` and ``ticker``. A ticker that the download has loses all its
+    new rows, also in months the download lacks; without a download it keeps them.
+    """
+    fresh = download.join(flagged.select("country", "ticker"), ["country", "ticker"], "left_semi")
+    replaced = fresh.select("country", "ticker", F.lit("new").alias("snapshot")).distinct()
+    kept = month_ends.join(replaced, ["country", "ticker", "snapshot"], "left_anti")
+    return kept.unionByName(fresh.select(F.lit("new").alias("snapshot"), "country", "ticker", "date", *OHLC))
+
+
+def recheck(flagged: DataFrame, corrected: DataFrame, download: DataFrame, cutoff: dt.date, threshold: int, tol: float = CLOSE_TOLERANCE) -> DataFrame:
+    """Flagged tickers compared again after ``replace_flagged``, by the same rules as before.
+
+    One row for each flagged ticker: its differences before (``n_diff``) and after, whether
+    it was downloaded again and whether it stays flagged.
+    """
+    keys = ["country", "ticker"]
+    rows = corrected.join(flagged.select(*keys), keys, "left_semi")
+    side = lambda snapshot: rows.where(F.col("snapshot") == snapshot).select(*keys, "date", F.struct(*OHLC).alias(snapshot))
+    judged = side("new").join(side("old"), [*keys, "date"], "left").where(is_reported(F.col("date"), cutoff, tol))
+    after = judged.groupBy(*keys).agg(F.count("*").alias("n_after"))
+    again = download.select(*keys, F.lit(True).alias("again")).distinct()
+    n_after = F.coalesce("n_after", F.lit(0)).cast("long")
+    return flagged.join(again, keys, "left").join(after, keys, "left").select(
+        *keys, F.col("n_diff").alias("n_diff_before"), F.coalesce("again", F.lit(False)).alias("redownloaded"), n_after.alias("n_diff_after"), (n_after >= threshold).alias("still_flagged"))
+
+
 def compare_snapshots(parsed: DataFrame, cutoff: dt.date, tol: float = CLOSE_TOLERANCE) -> DataFrame:
     """One row per (country, ticker): its ``presence`` and ``diffs``, the reported months by date.
 
@@ -86,11 +124,7 @@ def compare_snapshots(parsed: DataFrame, cutoff: dt.date, tol: float = CLOSE_TOL
     )
     date = F.last_day("m")
     has_old = F.col("old").isNotNull()
-    identical = F.lit(True)
-    for c in OHLC:
-        identical = identical & F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}"))
-    within = F.abs(F.col("new.close") - F.col("old.close")) < F.lit(tol)
-    reported = F.col("new").isNotNull() & (date != F.lit(cutoff)) & (~has_old | ~(identical | within))
+    reported = F.col("new").isNotNull() & is_reported(date, cutoff, tol)
     diff = F.struct(date.alias("date"), *[F.col(f"new.{c}").alias(c) for c in OHLC],
                     *[F.col(f"old.{c}").alias(f"old_{c}") for c in OHLC], has_old.alias("has_old"))
     tickers = months.groupBy("country", "ticker").agg(
@@ -287,6 +321,29 @@ SELECT m.country,
 FROM markets m LEFT JOIN report r USING (country) GROUP BY m.country
 """)
 
+def _recheck_sql() -> str:
+    from pricelake.operators.payloads import QUOTE_PAYLOAD_INGEST_SQL
+
+    return _qc_sql(f"""
+, ingest AS (SELECT * FROM ({QUOTE_PAYLOAD_INGEST_SQL})),
+fl AS (SELECT country, ticker, n_diff, (country, ticker) IN (SELECT (country, ticker) FROM ingest) AS again FROM report WHERE flagged),
+fresh AS (
+  SELECT n.country, n.ticker, n.date, n.open, n.high, n.low, n.close FROM n JOIN fl USING (country, ticker) WHERE NOT again
+  UNION ALL SELECT i.country, i.ticker, i.date, i.open, i.high, i.low, i.close FROM ingest i JOIN fl USING (country, ticker)),
+again AS (
+  SELECT f.country, f.ticker, count(*) AS n_diff FROM fresh f LEFT JOIN o USING (country, ticker, date)
+  WHERE f.date <> DATE '2026-11-30' AND (o.ticker IS NULL OR NOT (
+    (f.open IS NOT DISTINCT FROM o.open AND f.high IS NOT DISTINCT FROM o.high AND f.low IS NOT DISTINCT FROM o.low
+     AND f.close IS NOT DISTINCT FROM o.close) OR coalesce(abs(f.close - o.close) < 0.01, false)))
+  GROUP BY 1, 2)
+SELECT fl.country, fl.ticker, fl.n_diff AS n_diff_before, fl.again AS redownloaded,
+       coalesce(a.n_diff, 0)::BIGINT AS n_diff_after, coalesce(a.n_diff, 0) >= 2 AS still_flagged
+FROM fl LEFT JOIN again a USING (country, ticker)
+""")
+
+
+QC_REDOWNLOAD_RECHECK_SQL = _recheck_sql()
+
 QC_FAILURE_LEDGER_SQL = _qc_sql("""
 SELECT m.country, count(r.ticker)::BIGINT AS n_failed,
        m.country || '下载失败数量: ' || count(r.ticker)::VARCHAR

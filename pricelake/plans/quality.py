@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pricelake.config import checkpoint_dir, cutoff_for, report_month_label, warehouse_dir
 from pricelake.operators import freshness, load, quality, resample
+from pricelake.plans.payloads import ingested_month_ends
 from pricelake.plans.prices import AS_OF, stock_data
 from pricelake.sources.landed import read_landed
 from pricelake.sources.storage import publish, publish_together
@@ -54,6 +55,26 @@ def snapshot_qc_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return report.drop("report_month")
 
 
+def qc_redownload_recheck(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace flagged tickers by the fallback feed's month ends and judge them again.
+
+    Publishes the corrected new snapshot and the failure ledger of tickers that stay flagged.
+    """
+    checkpoint_dir(spark)
+    flagged = ticker_report(spark, source_dir).where("flagged").select("country", "ticker", "n_diff").checkpoint()
+    download = ingested_month_ends(spark, source_dir).checkpoint()
+    corrected = quality.replace_flagged(snapshot_month_ends(spark, source_dir), flagged, download).checkpoint()
+    report = quality.recheck(flagged, corrected, download, CUTOFF, FLAG_THRESHOLD).checkpoint()
+    label = F.lit(report_month_label(AS_OF)).alias("report_month")
+    still = report.select("country", "ticker", F.col("still_flagged").alias("flagged"))
+    _, _, out = publish_together(warehouse_dir(spark), [
+        (corrected.where("snapshot = 'new'").drop("snapshot"), "corrected_month_ends", ("country",)),
+        (quality.qc_failure_ledger(still).select("*", label), "qc_recheck_ledger", ("report_month",)),
+        (report.select("*", label), "qc_recheck", ("report_month",)),
+    ])
+    return out.drop("report_month")
+
+
 def snapshot_month_ends(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.snapshot_month_ends(load.valid_bars(read_landed(spark, source_dir, "price_bars")))
 

@@ -15,6 +15,7 @@ LANDED_TABLES = (
     "rule_docs",
     "questions",
     "model_answers",
+    "recorded_answers",
 )
 
 

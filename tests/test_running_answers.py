@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 
-from pricelake.operators.answers import RESULT_SCHEMA, answer_rows, run_answers, runnable_answers
+from pricelake.operators.answers import RESULT_SCHEMA, answer_rows, answer_session, run_answers, runnable_answers
+from pricelake.operators.charts import answer_charts
 from pricelake.operators.monthly import peak_row, select_prices
 from pricelake.sources.price_files import qualified
 
@@ -32,6 +34,46 @@ def test_answers_run_whole(spark):
     assert status[5] == status[3]
 
 
+def test_answers_read_registered_tables_only(spark, scratch):
+    path = f"{scratch}/secret-{uuid.uuid4().hex}"
+    spark.range(3).write.parquet(path)
+    spark.range(3).createOrReplaceTempView("unregistered")
+    spark.sql("CREATE TABLE IF NOT EXISTS kept_elsewhere USING parquet AS SELECT 1 AS id")
+    session = answer_session(spark)
+    session.range(5).createOrReplaceTempView("allowed")
+    queries = ["SELECT max(id) FROM allowed", f"SELECT * FROM parquet.`{path}`", "SELECT * FROM unregistered", "SELECT * FROM kept_elsewhere",
+               "SELECT (SELECT max(id) FROM kept_elsewhere) AS id FROM allowed", "SELECT id FROM allowed WHERE id IN (SELECT id FROM default.kept_elsewhere)"]
+    found = []
+    run_answers(session, spark.createDataFrame([(q, True) for q in queries], "sql string, is_query boolean"), lambda df, part: found.extend(df.collect()))
+    assert {r.sql: r.status for r in found} == {q: "ok" if q == queries[0] else "error" for q in queries}
+    spark.sql("DROP TABLE kept_elsewhere")
+
+
+def test_charts_follow_from_the_columns(spark):
+    queries = {
+        "bars": "SELECT * FROM VALUES ('A', 1.005D, 1), ('B', -2D, 2), ('C', NULL, 3), ('D', 7D, 4), ('B', 7D, 5) AS t(Ticker, Monthly_Change_Pct, n)",
+        "lines": "SELECT * FROM VALUES (date'2020-02-01', 'A', 5, 1D), (date'2020-01-01', 'B', 6, 2D) AS t(month_start_date, ticker, prev_close, max_close)",
+        "line": "SELECT * FROM VALUES ('A', date'2020-02-01', date'2020-03-01', 5), ('A', date'2020-01-01', NULL, 6) AS t(ticker, date, month_start_date, volume)",
+        "pairs": "SELECT n, x, y FROM VALUES ('a', '12', 0), ('b', '3D', 0), ('c', 'NaN', 0), ('d', NULL, 0), (NULL, '13', 0) AS t(n, x, y)",
+        "nothing to draw": "SELECT date'2020-01-01' AS date, ticker FROM VALUES ('A'), ('B') AS t(ticker)",
+        "one column": "SELECT 5 AS n",
+        "same names": "SELECT 1 AS n, 2.5 AS n",
+    }
+    found: list = []
+    asked = spark.createDataFrame([("made", k, k, sql, True, k == 0) for k, sql in enumerate(queries.values())], "source string, answer_id long, question_id long, sql string, is_query boolean, wants_ranking boolean")
+    run_answers(answer_session(spark), asked, lambda df, part: found.extend(df.collect()))
+    rows = answer_charts(asked, spark.createDataFrame(found, RESULT_SCHEMA)).orderBy("answer_id", "position").collect()
+    charts = {name: [(r.chart_kind, r.label, r.date and str(r.date), r.value, r.text) for r in rows if r.answer_id == k] for k, name in enumerate(queries)}
+    assert charts == {
+        "bars": [("bar", "B", None, 7.0, "7.00%"), ("bar", "D", None, 7.0, "7.00%"), ("bar", "A", None, 1.005, "1.00%"), ("bar", "B", None, -2.0, "-2.00%")],
+        "lines": [("multi_line", "A", "2020-02-01", 5.0, "5.00%"), ("multi_line", "B", "2020-01-01", 6.0, "6.00%")],
+        "line": [("line", None, "2020-02-01", 5.0, "5.00"), ("line", None, "2020-01-01", 6.0, "6.00")],
+        "pairs": [("bar", None, None, 13.0, "13.00"), ("bar", "a", None, 12.0, "12.00")],
+        "nothing to draw": [], "one column": [], "same names": [("bar", "1", None, 2.5, "2.50")],
+    }
+    assert [r.position for r in rows if r.answer_id == 0] == [1, 2, 3, 4]
+
+
 def test_peak_of_any_column(spark):
     months = spark.sql("SELECT * FROM VALUES ('A', date'2020-01-01', 5D, 1D), ('B', date'2020-02-01', 9D, NULL) "
                        "AS t(ticker, month_start_date, monthly_close, monthly_change_pct)")
