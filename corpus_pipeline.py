@@ -3,6 +3,11 @@
 Each stage takes ``(spark, docs, source_dir)`` and returns the documents it keeps, with the
 columns it was given; the last returns the packed sequences. ``run`` writes what a stage
 returns as Parquet and reads it again for the next one, so a failure costs one stage.
+
+Documents are told apart by ``doc_id``, which must be unique. A row without one is judged by its
+text like any other, but the two stages that remove documents by id keep it. Null and empty texts
+pass all stages that do not reject them for their quality, and hold nothing to pack. Each stage
+gives an empty table for an empty table.
 """
 
 from __future__ import annotations
