@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.config import warehouse_dir
 from pricelake.operators import ledgers
-from pricelake.sources.landed import read_landed
-from pricelake.sources.storage import publish_appended
+from pricelake.sources.landed import read_landed, table_path
+from pricelake.sources.parts import read_parts, write_parts
 
 
 def parse_failure_ledgers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -27,17 +29,20 @@ def report_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def append_failure_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Append every ledger's tickers to the failure history and publish it.
+    """Log every ledger's tickers beside the failure history; return the history with them.
 
-    The existing history is copied unchanged and the new rows are appended to
-    the same new version, so a rerun publishes an identical version instead of
-    appending twice.
+    The logged rows are a table with a partition for each ledger. A rerun replaces the rows
+    of its own ledgers; the landed history and other ledgers' files stay as they are.
     """
     history = read_landed(spark, source_dir, "failure_history").select(*ledgers.HISTORY_COLUMNS)
     new_rows = ledgers.new_history_rows(
         read_landed(spark, source_dir, "failure_ledgers"), read_landed(spark, source_dir, "symbol_master")
     )
-    return publish_appended(history, new_rows, warehouse_dir(spark), "failure_history")
+    place = hashlib.sha1(table_path(source_dir, "failure_history").encode()).hexdigest()[:16]
+    logged = f"{warehouse_dir(spark)}/logged_failures/{place}"
+    write_parts(new_rows, logged, "ledger_id")
+    schema = "country STRING, ticker STRING, attr1 STRING, attr2 STRING, logged_on INT, ledger_id BIGINT"
+    return history.unionByName(read_parts(spark, logged, schema).drop("ledger_id"))
 
 
 def latest_failure_per_ticker(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pricelake.config import checkpoint_dir, warehouse_dir
 from pricelake.functions.columns import canonical_ticker
 from pricelake.operators import charts, history, load, monthly
-from pricelake.sources.landed import read_landed
-from pricelake.sources.storage import publish, publish_together
+from pricelake.sources.landed import read_landed, table_state
+from pricelake.sources.storage import latest_version, publish, publish_together, read_published
 
 # The reporting date the price jobs run for, and the market and month of the
 # headline ranking.
@@ -20,9 +20,18 @@ TOP_MOVERS_MARKET = "Shanghai_Shenzhen"
 TOP_MOVERS_MONTH = "2026-10-01"
 
 
+def published_daily(spark: SparkSession, source_dir: str) -> DataFrame | None:
+    """The published daily table, if it was made from the landed lines as they are now."""
+    latest = latest_version(spark, warehouse_dir(spark), "stock_data")
+    if latest is None or latest.get("source") != table_state(spark, source_dir, "price_bars"):
+        return None
+    return read_published(spark, warehouse_dir(spark), "stock_data").select(*load.STOCK_DATA_COLUMNS)
+
+
 def stock_data(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Keyed daily bars (one row per ticker and date) derived from landed lines."""
-    return load.load_stock_data(read_landed(spark, source_dir, "price_bars"))
+    """Keyed daily bars (one row per ticker and date): the published table while it is current, else from landed lines."""
+    published = published_daily(spark, source_dir)
+    return load.load_stock_data(read_landed(spark, source_dir, "price_bars")) if published is None else published
 
 
 def monthly_change(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -34,14 +43,17 @@ def load_stock_data(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Undated lines are quarantined to ``bar_parse_rejects``; both tables are
     published as new committed versions, so a rerun or a restart after a stop
-    leaves exactly one row per key and readers never see a partial table.
+    leaves exactly one row per key and readers never see a partial table. Rows are sorted by
+    date, so that a filter on a month skips most of each file; the reports read this table
+    until the landed lines change.
     """
+    state = table_state(spark, source_dir, "price_bars")
     raw = read_landed(spark, source_dir, "price_bars")
     root = warehouse_dir(spark)
     _, table = publish_together(root, [
         (load.bar_parse_rejects(raw), "bar_parse_rejects", ()),
-        (load.load_stock_data(raw), "stock_data", ("country",)),
-    ])
+        (load.load_stock_data(raw).sortWithinPartitions("country", "date"), "stock_data", ("country",)),
+    ], state)
     return table
 
 
@@ -96,10 +108,12 @@ def _next_month(d: dt.date) -> dt.date:
 
 
 def top_movers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The ten largest gains of the headline market and month, reading only the lines that decide them."""
+    """The ten largest gains of the headline market and month, reading only the rows or lines that decide them."""
     month = dt.date.fromisoformat(TOP_MOVERS_MONTH)
-    lines = _market_lines(spark, source_dir, TOP_MOVERS_MARKET, None, _month_label(_next_month(month)))
-    changes = monthly.build_monthly_change(load.load_stock_data(lines))
+    daily = published_daily(spark, source_dir)
+    if daily is None:
+        daily = load.load_stock_data(_market_lines(spark, source_dir, TOP_MOVERS_MARKET, None, _month_label(_next_month(month))))
+    changes = monthly.build_monthly_change(daily.where(F.col("date") < F.lit(_next_month(month))))
     return monthly.top_movers(changes, TOP_MOVERS_MARKET, TOP_MOVERS_MONTH)
 
 
@@ -132,10 +146,12 @@ def month_end_close_with_change(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def select_prices(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Daily TSX prices of June 2025, reading only June 2025 lines of tickers seen on TSX."""
+    """Daily TSX prices of June 2025, reading only that month's rows, or its lines of tickers seen on TSX."""
     month = dt.date(2025, 6, 1)
-    lines = _market_lines(spark, source_dir, "TSX", _month_label(month), _month_label(_next_month(month)))
-    return monthly.select_prices(load.load_stock_data(lines), country="TSX", year=2025, month=6)
+    daily = published_daily(spark, source_dir)
+    if daily is None:
+        daily = load.load_stock_data(_market_lines(spark, source_dir, "TSX", _month_label(month), _month_label(_next_month(month))))
+    return monthly.select_prices(daily, country="TSX", year=2025, month=6)
 
 
 def ranking_data(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -28,6 +28,14 @@ def read_landed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
 
 
+def table_state(spark: SparkSession, source_dir: str, name: str) -> str:
+    """Place, size, number of files and time of change of a landed table, as text; it differs once files came or went."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(source_dir, name))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(path)
+    return " ".join(str(x) for x in (fs.makeQualified(path), summary.getLength(), summary.getFileCount(), fs.getFileStatus(path).getModificationTime()))
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names a folder, on whatever file system holds it."""
     jvm = spark.sparkContext._jvm

@@ -38,16 +38,18 @@ def _fs(spark: SparkSession, path: str):
 
 
 def _commit(spark: SparkSession, root: str, name: str, version: str, data_path: str, file_format: str,
-            schema: StructType) -> None:
+            schema: StructType, source: str | None = None) -> None:
     """Write the commit record of ``version``: hidden temporary file, then rename.
 
-    It keeps the schema, so that partition values are read back with the type they had.
+    It keeps the schema, so that partition values are read back with the type they had, and
+    the state of the ``source`` that the table was made from.
     """
     record = json.dumps({
         "version": version,
         "path": data_path,
         "format": file_format,
         "schema": schema.json(),
+        "source": source,
         "committed_at": _dt.datetime.now(_dt.timezone.utc).isoformat(),
     })
     commits = f"{table_root(root, name)}/_commits"
@@ -69,6 +71,7 @@ def publish(
     name: str,
     partition_by: tuple[str, ...] | list[str] = (),
     file_format: str = "parquet",
+    source: str | None = None,
 ) -> DataFrame:
     """Write ``df`` as a new committed version of table ``name``; return it read back."""
     version = _new_version()
@@ -79,7 +82,7 @@ def publish(
     if file_format == "csv":
         writer = writer.option("header", "true")
     writer.save(data_path)
-    _commit(df.sparkSession, root, name, version, data_path, file_format, df.schema)
+    _commit(df.sparkSession, root, name, version, data_path, file_format, df.schema, source)
     return _read_version(df.sparkSession, data_path, file_format, df.schema).select(*df.columns)
 
 
@@ -119,22 +122,6 @@ def read_published(spark: SparkSession, root: str, name: str, schema=None) -> Da
     return _read_version(spark, latest["path"], latest["format"], schema or StructType.fromJson(json.loads(latest["schema"])))
 
 
-def publish_appended(base: DataFrame, additions: DataFrame, root: str, name: str) -> DataFrame:
-    """Publish ``base`` with ``additions`` appended, as one new committed version.
-
-    The base rows are written first and the additions are then appended to the
-    same uncommitted version folder, so existing rows are copied unchanged and
-    never merged or rewritten with the new ones. Readers see both or neither.
-    """
-    spark = base.sparkSession
-    version = _new_version()
-    data_path = f"{table_root(root, name)}/v={version}"
-    base.write.mode("error").parquet(data_path)
-    additions.select(*base.columns).write.mode("append").parquet(data_path)
-    _commit(spark, root, name, version, data_path, "parquet", base.schema)
-    return _read_version(spark, data_path, "parquet", base.schema).select(*base.columns)
-
-
 class VersionWriter:
     """Write several DataFrames as parts of one new version of a table, then commit it.
 
@@ -165,7 +152,7 @@ class VersionWriter:
         return _read_version(self.spark, self.data_path, "parquet", schema).select(*schema.names)
 
 
-def publish_together(root: str, tables: list[tuple[DataFrame, str, tuple[str, ...]]]) -> list[DataFrame]:
+def publish_together(root: str, tables: list[tuple[DataFrame, str, tuple[str, ...]]], source: str | None = None) -> list[DataFrame]:
     """Publish independent tables of one job as concurrent Spark jobs; return them read back in order.
 
     Each entry is (DataFrame, table name, partition columns). The writes are
@@ -174,5 +161,5 @@ def publish_together(root: str, tables: list[tuple[DataFrame, str, tuple[str, ..
     from concurrent.futures import ThreadPoolExecutor
 
     with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
-        futures = [pool.submit(publish, df, root, name, parts) for df, name, parts in tables]
+        futures = [pool.submit(publish, df, root, name, parts, source=source) for df, name, parts in tables]
         return [f.result() for f in futures]

@@ -2,6 +2,13 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+import uuid
+
+import pytest
+
+from pricelake.config import WAREHOUSE_CONF
 from pricelake.operators import monthly
 from pricelake.plans import ledgers, prices
 from tests.conftest import data_dir
@@ -11,6 +18,29 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture(autouse=True)
+def empty_warehouse(spark, scratch):
+    """Each test starts without published tables."""
+    before = spark.conf.get(WAREHOUSE_CONF)
+    spark.conf.set(WAREHOUSE_CONF, f"{scratch}/warehouse-{uuid.uuid4().hex}")
+    yield
+    spark.conf.set(WAREHOUSE_CONF, before)
+
+
+def test_reports_read_the_published_table_until_lines_change(spark, scratch):
+    source = os.path.join(scratch, "changing-lines")
+    os.makedirs(source)
+    shutil.copy(f"{data_dir('odd')}/price_bars.parquet", source)
+    jobs = (prices.market_month_leaderboard, prices.top_movers, prices.select_prices, prices.join_daily_monthly)
+    from_lines = [sorted(map(str, job(spark, source).collect())) for job in jobs]
+    prices.load_stock_data(spark, source)
+    for job, expected in zip(jobs, from_lines):
+        assert all("/stock_data/" in file for file in job(spark, source).inputFiles())
+        assert sorted(map(str, job(spark, source).collect())) == expected
+    shutil.copy(f"{data_dir('sf0.01')}/price_bars.parquet", source)
+    assert all("price_bars" in file for file in prices.market_month_leaderboard(spark, source).inputFiles())
+
+
 def test_published_daily_table_prunes_market_and_pushes_dates(spark):
     table = prices.load_stock_data(spark, data_dir("sf0.01"))
     plan = _plan(monthly.select_prices(table, country="TSX", year=2025, month=6))
