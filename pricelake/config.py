@@ -47,9 +47,9 @@ def warehouse_dir(spark: SparkSession) -> str:
 def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and streaming state.
 
-    Reads ``spark.checkpoint.dir`` from the session. Only when the cluster names
-    none does it fall back to a folder under the warehouse, and registers it so
-    ``DataFrame.checkpoint()`` works.
+    Reads ``spark.checkpoint.dir`` from the session and registers it, so that
+    ``DataFrame.checkpoint()`` works. A local session that names none gets a folder under the
+    warehouse; on a cluster that might be one machine's folder, so there the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -57,6 +57,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         configured = warehouse_dir(spark) + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return configured.rstrip("/")

@@ -32,7 +32,7 @@ STATEMENT_KEYWORDS = ("SELECT", "INSERT", "UPDATE", "DELETE", "CREATE", "DROP")
 
 _TRIM = r"^\s+|\s+$"
 _LEADING_LABEL = r"(?i)^\s*SQL\s*Query\s*:\s*"
-_FENCE = r"```[sSqQlL]*\s*"
+_FENCE = r"(?i)```[sql]*\s*"
 _STRAY_WORD = r"(?i)^[\p{L}\p{N}_]+\s+(?=(" + "|".join(STATEMENT_KEYWORDS) + "))"
 _QUERY_START = r"(?i)^(SELECT|WITH)"
 
