@@ -8,6 +8,7 @@ marks it counts as reported speech, outside as abuse.
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.llm.components import stored
 from pricelake.llm.textblocks import code_points, drawn, letter_table, sums, text_blocks
 
 #: Characters that stand in for letters in disguised words, as in ``st*pid`` or ``1diot``.
@@ -24,6 +26,7 @@ MASKS = "0123456789*@$"
 QUOTES = "\"“”„«»‹›"
 EXACT, FUZZY = 1, 2
 FEATURES = 7
+STEM_LENGTHS = (4, 5, 6)
 
 
 @dataclass(frozen=True)
@@ -162,36 +165,46 @@ def context_measures(texts: pa.Array, automaton: Automaton, window: int = 120) -
     return out
 
 
-def learn_lexicon(labelled: DataFrame, size: int = 120, least: float = 20.0) -> tuple[list[str], list[str]]:
-    """Words and stems that set toxic texts apart, at most ``size`` of each, the surest first.
+def learn_lexicon(labelled: DataFrame, chance: float = 0.01) -> tuple[list[str], list[str]]:
+    """Words and stems that set toxic texts apart, however rare they are.
 
-    ``labelled`` holds ``text`` and ``toxic``. A term qualifies if its likelihood ratio
-    statistic reaches ``least`` and its share among clean texts is under a fiftieth of that
-    among toxic ones; terms 20 times rarer than the commonest are chance finds of repeated texts. Stems of four to six letters stand for families of inflected words; a
+    ``labelled`` holds ``text`` and ``toxic``; words inside quotation marks are left out. A term
+    qualifies if its share among clean texts is under a fiftieth of that among toxic ones, and its
+    likelihood ratio is so high that all terms together yield a chance find with probability
+    ``chance``. A text counts by the two neighbours of one use of the term, and texts with the same
+    ones count once, so that copies of a text, near ones too, prove hardly more than the text. Stems of four to six letters stand for families of inflected words; a
     stem that mostly repeats one word is left out.
     """
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    stems = F.flatten(F.transform(F.array(*[F.lit(n) for n in (4, 5, 6)]), lambda n: F.transform(F.filter(words, lambda w: F.length(w) > n), lambda w: F.concat(F.substring(w, F.lit(1), n), F.lit("*")))))
-    terms = labelled.select("toxic", F.explode(F.array_distinct(F.concat(F.filter(words, lambda w: F.length(w) >= 4), stems))).alias("term"))
     totals = {int(r.toxic): r["count"] for r in labelled.groupBy("toxic").count().collect()}
     n1, n0 = totals.get(1, 0), totals.get(0, 0)
     if not n1 or not n0:
         return [], []
-    t, c = F.col("t"), F.col("c")
+    direct = F.regexp_replace(F.lower("text"), f"[{QUOTES}][^{QUOTES}]{{0,240}}[{QUOTES}]", " ")
+    texts = labelled.select("toxic", F.filter(F.split(direct, r"[^\p{L}]+"), lambda w: w != "").alias("words"))
+    terms_of = lambda w: F.concat(F.array(w), F.transform(F.filter(F.array(*map(F.lit, STEM_LENGTHS)), lambda n: F.length(w) > n), lambda n: F.concat(F.substring(w, F.lit(1), n), F.lit("*"))))
+    long_words = F.filter(F.array_distinct("words"), lambda w: F.length(w) >= STEM_LENGTHS[0])
+    counted = texts.select("toxic", F.explode(F.array_distinct(F.flatten(F.transform(long_words, terms_of)))).alias("term"))
+    counted = stored(counted.groupBy("term").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c")).where("t > 2"))
+    least = 2 * math.log(max(1, counted.count()) / chance)
+
+    t, c, share = F.col("t"), F.col("c"), n1 / (n1 + n0)
     part = lambda seen, expected: F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
-    counted = terms.groupBy("term").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c")).where((t > 2) & (c / n0 < t / n1 / 50))
-    share = n1 / (n1 + n0)
-    sure = 2 * (part(t, (t + c) * share) + part(c, (t + c) * (1 - share)))
-    top = counted.withColumn("sure", sure).where(F.col("sure") >= least).orderBy(F.desc("sure"), "term").limit(8 * size).collect()
-    floor = max((r.t for r in top), default=0) / 20
-    whole = {r.term: r.t for r in top if r.term[-1] != "*" and r.t >= floor}
+    sure = (2 * (part(t, (t + c) * share) + part(c, (t + c) * (1 - share))) >= least) & (c / n0 < t / n1 / 50)
+    before, after = F.concat(F.array(F.lit("")), "words"), F.concat(F.slice("words", F.lit(2), F.size("words")), F.array(F.lit("")))
+    uses = texts.where("toxic = 1 AND size(words) > 0").select(F.xxhash64("words").alias("text"), F.inline(F.arrays_zip(F.col("words").alias("word"), before.alias("before"), after.alias("after"))))
+    uses = uses.where(F.length("word") >= STEM_LENGTHS[0]).select("text", F.explode(terms_of(F.col("word"))).alias("term"), F.xxhash64("before", "after").alias("place"))
+    uses = uses.join(counted.where(sure), "term").groupBy("term", "c", "t", "text").agg(F.min("place").alias("place"))
+    places = uses.groupBy("term", "c", "t").agg(F.countDistinct("place").alias("places"))
+    found = places.select("term", "c", F.least("t", "places").alias("t")).where(sure).orderBy("term").collect()
+
+    whole = {r.term: r.t for r in found if r.term[-1] != "*"}
     best = defaultdict(int)
     for word, count in whole.items():
-        for n in (4, 5, 6):
+        for n in STEM_LENGTHS:
             best[word[:n]] = max(best[word[:n]], count)
-    families = {r.term[:-1] for r in top if r.term[-1] == "*" and r.t >= floor and best[r.term[:-1]] < 0.7 * r.t}
-    families = [s for s in families if not any(s[:n] in families for n in range(4, len(s)))]
-    return [w for w in whole if not any(w[:n] in families for n in (4, 5, 6))][:size], sorted(families)[:size]
+    families = {r.term[:-1] for r in found if r.term[-1] == "*" and best[r.term[:-1]] < 0.7 * r.t}
+    families = {s for s in families if not any(s[:n] in families for n in range(STEM_LENGTHS[0], len(s)))}
+    return [w for w in whole if not any(w[:n] in families for n in STEM_LENGTHS)], sorted(families)
 
 
 def _fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, l2: float = 1.0, steps: int = 50) -> np.ndarray:
@@ -210,15 +223,17 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, l2: float =
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, sample: int = 3000, seed: int = 7) -> ToxicityModel:
     """Learn lexicon and weights from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
-    About ``sample`` texts of each label are used, weighted to the shares of the labels. Null
-    texts and labels teach nothing. If one of the labels is missing, every text gets the same
+    The lexicon comes from all labelled texts, the weights from about ``sample`` texts of each
+    label, weighted to the shares of the labels. Null texts and labels teach nothing; a document
+    with both labels counts as toxic. If one of the labels is missing, every text gets the same
     score.
     """
-    known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     counts = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
     chosen = [drawn(known.where(F.col("toxic") == label), "doc_id", sample, counts.get(label, 0), seed) for label in (0, 1)]
-    examples = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("text", "toxic")
-    words, stems = learn_lexicon(examples)
+    texts = docs.select("doc_id", "text").where("text IS NOT NULL")
+    examples = texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("text", "toxic")
+    words, stems = learn_lexicon(texts.join(known, "doc_id").select("text", "toxic"))
     automaton = build_automaton(words, stems)
 
     @F.arrow_udf("array<double>")

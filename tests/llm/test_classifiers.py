@@ -74,6 +74,49 @@ def test_toxicity(spark):
     assert all(0 <= r.s < 0.5 for r in empty.withColumn("s", toxicity_score(F.col("text"), model)).collect())
 
 
+def scores(docs, model) -> dict:
+    return {r.doc_id: r.s for r in docs.select("doc_id", toxicity_score(F.col("text"), model).alias("s")).collect()}
+
+
+def test_abuse_in_a_rare_language_is_learned(spark):
+    draw = random.Random(8)
+    rows = []
+    for i in range(5200):
+        lang, insult = ("de", "halunke") if i % 26 == 0 else ("en", "wretch")
+        words = prose(draw, lang, 20).split()
+        if i % 4 == 0:
+            words[draw.randrange(20)] = insult
+        rows.append((i, " ".join(words), int(i % 4 == 0)))
+    copied = " ".join(["harmless", *prose(draw, "en", 20).split()])
+    rows += [(6000 + i, copied, 1) for i in range(60)] + [(7000, None, 1), (7001, "", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    labels = docs.select("doc_id", "toxic").union(spark.createDataFrame([(1, None), (None, 1), (2, 0), (99999, 1)], "doc_id long, toxic int"))
+    model = fit_toxicity_model(docs.drop("toxic"), labels)
+    assert set(model.words) == {"wretch", "halunke"} and not model.stems
+
+
+def test_reported_abuse_scores_lower_than_direct_abuse(spark):
+    draw = random.Random(9)
+    rows = []
+    for i in range(900):
+        words = prose(draw, "en", 30).split()
+        at = draw.randrange(1, 29)
+        if i % 3 == 0:
+            words[at] = "wretch"
+        elif i % 3 == 1:
+            words[at] = '"you wretch"'
+        rows.append((i, " ".join(words), int(i % 3 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = scores(docs, fit_toxicity_model(docs.drop("toxic").where("doc_id < 600"), docs.select("doc_id", "toxic")))
+    assert all((found[i] >= 0.5) == bool(toxic) for i, _, toxic in rows[600:])
+
+
+def test_toxicity_without_labels(spark):
+    docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
+    model = fit_toxicity_model(docs, spark.createDataFrame([], "doc_id long, toxic int"))
+    assert len(set(scores(docs, model).values())) == 1
+
+
 def test_quality(spark):
     draw = random.Random(4)
     rows = [(i, prose(draw, "en", 50) if i % 5 else "!! ".join(prose(draw, "en", 50).upper().split()), int(i % 5 > 0)) for i in range(1000)]
