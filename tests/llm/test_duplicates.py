@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
 
 from pricelake.llm.components import connected_components
 from pricelake.llm.decontamination import build_index, search_index
-from pricelake.llm.html_text import content_path, extract_main_text, main_text
+from pricelake.llm.html_text import extract_main_text, learn_wrapper, main_text
 from pricelake.llm.jaccard_join import signatures, similar_documents
 from pricelake.llm.line_dedup import remove_repeated_lines
 from pricelake.llm.packing import pack_documents
@@ -182,4 +183,36 @@ def test_page_frames_are_no_asides():
 
 def test_title_and_lead_stay_beside_a_long_body():
     pages = [f'<body><p>Site</p><article><h1>Head {i}</h1><p>Lead {i}</p><div class="body"><p>{f"long {i} " * 90}</p></div></article></body>' for i in range(4)]
-    assert main_text(pages[1], content_path(pages)).startswith("Head 1 Lead 1 long 1")
+    assert main_text(pages[1], learn_wrapper(pages)).startswith("Head 1 Lead 1 long 1")
+
+
+def test_pages_without_head_end_and_titles_in_article_headers():
+    assert main_text("<head><title>t</title><body><header>Site</header><article><header><h1>Title</h1></header><p>text</article>") == "Title text"
+
+
+def test_menus_below_many_levels_stay_out():
+    assert main_text("<div>" * 5000 + "text<ul class=menu><li><div>Home</div><li>About</ul>") == "text"
+
+
+def test_template_blocks_inside_the_article_are_left_out():
+    page = '<body><article id="post-{0}" class="post post-{0}"><p>All rights kept.</p><h1>Head {0}</h1>{1}<p>Copies {2}.</p></article></body>'
+    pages = [page.format(i, "".join(f"<p>A paragraph of page {i} with number {k}.</p>" for k in range(1 + i % 4)), "of a text may differ" if i == 3 else "are free") for i in range(9)]
+    assert main_text(pages[2], learn_wrapper(pages)) == "Head 2 " + "".join(f"A paragraph of page 2 with number {k}. " for k in range(3)) + "Copies are free."
+    copies = [pages[0].replace("post-0", f"post-{k}") for k in range(9)]
+    assert main_text(copies[1], learn_wrapper(copies)) == main_text(copies[1])
+
+
+def test_each_layout_has_its_own_wrapper(spark):
+    post = '<body><p>Shop</p><div class="post"><h1>Head {0}</h1><p>Text {0}</p></div></body>'
+    wiki = '<body><section><p>Wiki</p><main><p>Entry {0}</p></main></section></body>'
+    rows = [(i, "http://b.example/", (post if i % 2 else wiki).format(i)) for i in range(60)]
+    found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Head {i} Text {i}" if i % 2 else f"Entry {i}" for i in range(60)}
+    assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_long_pages_are_aligned_in_bearable_time():
+    page = lambda i: "<body><p>Site</p><article>" + "".join(f"<h2>h {i} {k}</h2><p>p {i} {k}</p>" for k in range(5000)) + "</article></body>"
+    started = time.monotonic()
+    assert main_text(page(0), learn_wrapper([page(0), page(1)])).startswith("h 0 0 p 0 0 h 0 1")
+    assert time.monotonic() - started < 60
