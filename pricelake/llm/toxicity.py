@@ -220,20 +220,25 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, l2: float =
     return w
 
 
-def fit_toxicity_model(docs: DataFrame, labels: DataFrame, sample: int = 3000, seed: int = 7) -> ToxicityModel:
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, sample: int = 3000, lexicon_sample: int = 50_000, seed: int = 7) -> ToxicityModel:
     """Learn lexicon and weights from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
-    The lexicon comes from all labelled texts, the weights from about ``sample`` texts of each
-    label, weighted to the shares of the labels. Null texts and labels teach nothing; a document
+    The lexicon comes from about ``lexicon_sample`` texts of each label, the weights from about
+    ``sample``, weighted to the shares of the labels; where there are fewer, all are used. Null texts and labels teach nothing; a document
     with both labels counts as toxic. If one of the labels is missing, every text gets the same
     score.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     counts = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
-    chosen = [drawn(known.where(F.col("toxic") == label), "doc_id", sample, counts.get(label, 0), seed) for label in (0, 1)]
     texts = docs.select("doc_id", "text").where("text IS NOT NULL")
-    examples = texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("text", "toxic")
-    words, stems = learn_lexicon(texts.join(known, "doc_id").select("text", "toxic"))
+
+    def drawn_texts(size: int) -> DataFrame:
+        """Texts of about ``size`` labels of each kind: a list of ids short enough to broadcast."""
+        chosen = [drawn(known.where(F.col("toxic") == label), "doc_id", size, counts.get(label, 0), seed) for label in (0, 1)]
+        return texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("text", "toxic")
+
+    examples = drawn_texts(sample)
+    words, stems = learn_lexicon(drawn_texts(lexicon_sample))
     automaton = build_automaton(words, stems)
 
     @F.arrow_udf("array<double>")
