@@ -1,4 +1,4 @@
-"""Reports over whole price histories: versions of each bar, peaks, risk and seasons.
+"""Reports over whole price histories: versions of each bar, peaks, risk, seasons and momentum.
 
 After the keyed load a ticker holds at most one row a day, so windows over one ticker are
 bounded by the length of its history. Peaks are aggregated before they are shuffled.
@@ -6,6 +6,8 @@ bounded by the length of its history. Peaks are aggregated before they are shuff
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,6 +87,30 @@ def bar_revision_history(parsed: DataFrame) -> DataFrame:
         F.lead(F.lit(1)).over(loads).isNull().alias("is_current"))
 
 
+def momentum_backtest(monthly: DataFrame, last_month: dt.date) -> DataFrame:
+    """What holding each market's past winners would have earned, month by month up to ``last_month``.
+
+    A ticker is a candidate if it has a close in the month before and one above 0 twelve months
+    earlier; the tenth (rounded up) that rose most in between is held, equal ones by name. A
+    ticker without a change in the month earns 0. Both values start at 100.
+    """
+    number = F.year("month_start_date") * 12 + F.month("month_start_date")
+    history = Window.partitionBy("ticker").orderBy("number")
+    seen = monthly.withColumn("number", number).select(
+        "ticker", "country", F.add_months("month_start_date", 1).alias("month_start_date"), "monthly_close",
+        F.first("monthly_close").over(history.rangeBetween(-12, -12)).alias("year_before"),
+        F.coalesce(F.first("monthly_change_pct").over(history.rangeBetween(1, 1)), F.lit(0.0)).alias("earned"))
+    candidates = seen.where((F.col("year_before") > 0) & F.col("country").isNotNull() & (F.col("month_start_date") <= F.lit(last_month)))
+    market = Window.partitionBy("country", "month_start_date")
+    place = F.row_number().over(market.orderBy((F.col("monthly_close") / F.col("year_before")).desc(), "ticker"))
+    ranked = candidates.withColumn("place", place).withColumn("held", F.col("place") <= F.ceil(F.count("*").over(market) / 10))
+    months = ranked.groupBy("country", "month_start_date").agg(
+        F.count("*").alias("n_candidates"), F.count_if("held").alias("n_held"),
+        F.avg(F.when(F.col("held"), F.col("earned"))).alias("held_pct"), F.avg("earned").alias("market_pct"))
+    so_far = Window.partitionBy("country").orderBy("month_start_date").rowsBetween(Window.unboundedPreceding, 0)
+    return months.select("*", *[(100 * F.product(1 + F.col(f"{who}_pct") / 100).over(so_far)).alias(f"{who}_value") for who in ("held", "market")])
+
+
 # DuckDB SQL stating each result over the landed tables, used by the tests.
 
 _TABLES = f"WITH stock_data AS ({STOCK_DATA_SQL}),\nmonthly AS ({MONTHLY_CHANGE_FROM_STOCK_DATA_SQL})"
@@ -134,3 +160,22 @@ SELECT ticker, date, (row_number() OVER (PARTITION BY ticker, date ORDER BY n)):
        n = max(n) OVER (PARTITION BY ticker, date) AS is_current
 FROM lines WHERE opens
 """
+
+MOMENTUM_BACKTEST_SQL = f"""{_TABLES},
+candidates AS (
+  SELECT m.country, (m.month_start_date + INTERVAL 1 MONTH)::DATE AS month_start_date, m.ticker,
+         m.monthly_close / y.monthly_close AS score, coalesce(h.monthly_change_pct, 0) AS earned
+  FROM monthly m
+  JOIN monthly y ON y.ticker = m.ticker AND y.month_start_date = m.month_start_date - INTERVAL 12 MONTH AND y.monthly_close > 0
+  LEFT JOIN monthly h ON h.ticker = m.ticker AND h.month_start_date = m.month_start_date + INTERVAL 1 MONTH
+  WHERE m.country IS NOT NULL AND m.month_start_date < DATE '2026-11-01'),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY country, month_start_date ORDER BY score DESC, ticker)
+            <= ceil(count(*) OVER (PARTITION BY country, month_start_date) / 10) AS held FROM candidates),
+months AS (
+  SELECT country, month_start_date, count(*) AS n_candidates, count(*) FILTER (WHERE held) AS n_held,
+         avg(earned) FILTER (WHERE held) AS held_pct, avg(earned) AS market_pct
+  FROM ranked GROUP BY country, month_start_date)
+SELECT *, 100 * product(1 + held_pct / 100) OVER so_far AS held_value, 100 * product(1 + market_pct / 100) OVER so_far AS market_value
+FROM months WINDOW so_far AS (PARTITION BY country ORDER BY month_start_date)
+"""

@@ -7,9 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.config import checkpoint_dir, warehouse_dir
+from pricelake.config import cutoff_for, warehouse_dir
 from pricelake.functions.columns import canonical_ticker
-from pricelake.operators import charts, history, load, monthly
+from pricelake.operators import charts, history, load, monthly, peers
 from pricelake.sources.landed import read_landed, table_state
 from pricelake.sources.storage import latest_version, publish, publish_together, read_published
 
@@ -187,3 +187,13 @@ def column_peaks(spark: SparkSession, source_dir: str) -> DataFrame:
 def bar_revision_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every version of each daily bar, so that restated prices can be traced."""
     return history.bar_revision_history(load.valid_bars(read_landed(spark, source_dir, "price_bars")))
+
+
+def momentum_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether past winners keep winning: the tenth of each market that rose most, against the market."""
+    return history.momentum_backtest(monthly_change(spark, source_dir), cutoff_for(AS_OF))
+
+
+def correlated_tickers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every ticker, the ten others of any market whose monthly changes move most alike."""
+    return peers.correlated_tickers(monthly_change(spark, source_dir))
