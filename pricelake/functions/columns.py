@@ -93,6 +93,16 @@ def month_start(c: Column | str) -> Column:
     return F.trunc(col_or_name(c), "MM")
 
 
+# A plain or scientific decimal number, without the suffixes and names that casts accept too.
+_NUMBER = r"^[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?$"
+
+
+def number_in(text: Column | str) -> Column:
+    """The number that a text consists of, else NULL."""
+    text = col_or_name(text)
+    return F.when(F.trim(text).rlike(_NUMBER), text.try_cast("double"))
+
+
 def two_decimals(c: Column | str) -> Column:
     """A number written with two decimals.
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.functions.columns import two_decimal_percent, two_decimals
+from pricelake.functions.columns import number_in, two_decimal_percent, two_decimals
 
 RISE_COLOR = "red"
 FALL_COLOR = "green"
@@ -69,7 +69,6 @@ def chart_points(rows: DataFrame) -> DataFrame:
 
 
 DATE_COLUMNS = ("date", "month_start_date")
-_NUMBER = r"^[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?$"
 
 
 def _first(cells: Column, test) -> Column:
@@ -106,7 +105,7 @@ def answer_charts(answers: DataFrame, results: DataFrame) -> DataFrame:
     case = F.when(ranking, 1).when(dated & F.coalesce("several", F.lit(False)), 2).when(dated, 3).when(F.size("cells") > 1, 4)
     value = F.when(F.col("case") == 1, F.col("change")).when(F.col("case") == 2, F.col("series_value")).when(F.col("case") == 3, F.col("other")).when(F.col("case") == 4, F.get("cells", 1))
     label = F.when(F.col("case") < 3, F.col("ticker")).when(F.col("case") == 4, F.get("cells", 0))["value"]
-    number = F.when(F.trim("drawn.value").rlike(_NUMBER), F.col("drawn.value").try_cast("double"))
+    number = number_in("drawn.value")
     kind = F.when(F.col("case") == 2, "multi_line").when(F.col("case") == 3, "line").otherwise("bar")
     points = (
         answers.join(found.join(several, "sql"), "sql").withColumn("case", case)

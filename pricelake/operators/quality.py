@@ -18,14 +18,14 @@ less than that, so a single restatement flags it.
 Scale: one aggregation per ticker and month holds the last rows of both snapshots
 side by side, so the lines are read once and re-landings of a hot ticker collapse
 before the shuffle; every report is read from the resulting row per ticker.
-Line-level comparison joins on the full value tuple, the old side de-duplicated.
+Line-level comparison groups the lines of both snapshots by the full value tuple.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.config import CLOSE_TOLERANCE
@@ -144,21 +144,21 @@ def snapshot_diff(compared: DataFrame) -> DataFrame:
     return compared.select("country", "ticker", F.inline("diffs")).select(*DIFF_COLUMNS)
 
 
-def changed_rows(parsed: DataFrame, presence: DataFrame) -> DataFrame:
+def changed_rows(parsed: DataFrame) -> DataFrame:
     """New-snapshot lines with no identical (date, open, high, low, close) old line of the same ticker.
 
-    Repeated new lines appear once each. The old side is de-duplicated first and
-    the anti-join keys are null-safe, so NULL equals NULL. Only the few lines that
-    are left then meet the list of tickers, so a hot ticker is never gathered whole.
+    ``parsed`` holds all lines, also those without a date: they too show that the old snapshot
+    has the ticker. Repeated new lines appear once each, and NULL equals NULL. The lines are read
+    once; equal ones are put together first, so that what is left of a ticker is bounded by its
+    history.
     """
-    common = presence.where(F.col("presence") == "common").select("country", "ticker")
-    new = parsed.where(F.col("snapshot") == "new")
-    old = parsed.where(F.col("snapshot") == "old").select("country", "ticker", "date", *OHLC).distinct()
-    cond = (new["country"] == old["country"]) & (new["ticker"] == old["ticker"]) & (new["date"] == old["date"])
-    for c in OHLC:
-        cond = cond & new[c].eqNullSafe(old[c])
-    changed = new.join(old, cond, "left_anti").select("bar_id", "country", "ticker", "date", *OHLC)
-    return changed.join(common, ["country", "ticker"], "left_semi").select("bar_id", "country", "ticker", "date", *OHLC)
+    values = ["country", "ticker", "date", *OHLC]
+    in_old = F.bool_or(F.col("snapshot") == "old")
+    lines = parsed.where(F.col("country").isNotNull() & F.col("ticker").isNotNull()).groupBy(*values).agg(
+        in_old.alias("in_old"), F.collect_list(F.when(F.col("snapshot") == "new", F.col("bar_id"))).alias("bar_ids"))
+    known = lines.withColumn("known", F.bool_or("in_old").over(Window.partitionBy("country", "ticker")))
+    changed = known.where(F.col("known") & ~F.col("in_old") & F.col("date").isNotNull())
+    return changed.select(F.explode("bar_ids").alias("bar_id"), *values)
 
 
 def snapshot_qc_report(compared: DataFrame, threshold: int) -> DataFrame:

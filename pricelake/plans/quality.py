@@ -84,8 +84,7 @@ def snapshot_diff(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def changed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    raw = read_landed(spark, source_dir, "price_bars")
-    return quality.changed_rows(load.valid_bars(raw), quality.ticker_presence(raw))
+    return quality.changed_rows(load.parse_bars(read_landed(spark, source_dir, "price_bars")))
 
 
 def flagged_diff_rows(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -60,7 +60,8 @@ def test_snapshot_against_itself_has_no_differences(spark, lines):
     both = raw.unionByName(raw.withColumn("snapshot", F.lit("old")))
     diff = quality.snapshot_diff(quality.compare_snapshots(load.parse_bars(both), dt.date(2030, 1, 1)))
     assert diff.count() == 0
-    assert quality.changed_rows(load.valid_bars(both), quality.ticker_presence(both)).count() == 0
+    assert quality.changed_rows(load.parse_bars(both)).count() == 0
+    assert quality.ticker_presence(both).where("presence != 'common'").isEmpty()
 
 
 @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])

@@ -6,7 +6,7 @@ import datetime as dt
 import json
 import uuid
 
-from pricelake.operators.answers import RESULT_SCHEMA, answer_rows, answer_session, run_answers, runnable_answers
+from pricelake.operators.answers import RESULT_SCHEMA, answer_accuracy, answer_rows, answer_session, run_answers, runnable_answers
 from pricelake.operators.charts import answer_charts
 from pricelake.operators.monthly import peak_row, select_prices
 from pricelake.sources.price_files import qualified
@@ -74,6 +74,30 @@ def test_charts_follow_from_the_columns(spark):
     assert [r.position for r in rows if r.answer_id == 0] == [1, 2, 3, 4]
 
 
+def test_answers_are_right_by_their_results(spark):
+    pairs = "SELECT * FROM VALUES ('A', 1.5D), ('B', NULL), ('A', 1.5D) AS t(ticker, x)"
+    recorded = spark.createDataFrame([(1, 1, pairs), (2, 1, "SELECT 7 AS n"), (3, 2, "SELECT 1 AS n WHERE false"), (4, 2, "SELECT nope"), (5, 3, "SELECT 0.1D + 0.2D AS n")],
+                                     "answer_id long, question_id long, text string")
+    given = {
+        (1, "SELECT x, n FROM VALUES (1.50, 'A'), (1.50, 'A'), (NULL, 'B') AS t(n, x)"): ("ok", 2, True),
+        (1, "SELECT n, x FROM VALUES (1.50, 'A'), (1.50, 'A'), (NULL, 'B') AS t(n, x)"): ("ok", 2, False),
+        (1, f"SELECT DISTINCT * FROM ({pairs})"): ("ok", 2, False),
+        (1, "SELECT '7'"): ("ok", 2, True),
+        (1, "SELECT 7, NULL"): ("ok", 2, False),
+        (1, "SELECT 7 WHERE false"): ("ok", 2, False),
+        (1, "SELECT nope"): ("error", 2, False),
+        (1, "no idea"): ("not_query", 2, False),
+        (2, "SELECT 1 AS n WHERE false"): ("ok", 0, None),
+        (3, "SELECT 0.3D"): ("ok", 1, True),
+        (None, "SELECT 7"): ("ok", 0, None),
+    }
+    answers = runnable_answers(spark.createDataFrame([(k, q, text) for k, (q, text) in enumerate(given)], "answer_id long, question_id long, text string"))
+    references, found = runnable_answers(recorded), []
+    run_answers(answer_session(spark), answers.union(references), lambda df, part: found.extend(df.collect()))
+    rows = answer_accuracy(answers, references, spark.createDataFrame(found, RESULT_SCHEMA)).orderBy("answer_id").collect()
+    assert [(r.status, r.n_references, r.is_right) for r in rows] == list(given.values())
+
+
 def test_peak_of_any_column(spark):
     months = spark.sql("SELECT * FROM VALUES ('A', date'2020-01-01', 5D, 1D), ('B', date'2020-02-01', 9D, NULL) "
                        "AS t(ticker, month_start_date, monthly_close, monthly_change_pct)")
