@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -94,3 +96,16 @@ def test_question_batch_accounts_for_every_question(spark):
     for r in charted:
         assert r.wants_chart and r.status == "ok" and r.chart_text.endswith("%")
         assert (r.chart_color is not None) == (r.chart_kind == "ranking")
+
+
+def test_recorded_answers_judged_by_themselves_are_right(spark, scratch):
+    source, folder = data_dir("sf0.01"), os.path.join(scratch, "recorded-as-given")
+    os.makedirs(folder)
+    for table, name in (("price_bars", "price_bars"), ("recorded_answers", "recorded_answers"), ("recorded_answers", "model_answers")):
+        shutil.copy(f"{source}/{table}.parquet", f"{folder}/{name}.parquet")
+    judged = questions.answer_accuracy(spark, folder).collect()
+    assert len(judged) == spark.read.parquet(f"{folder}/model_answers.parquet").count()
+    assert all((r.is_right is None) == (r.n_references == 0) for r in judged)
+    assert sum(r.is_right or False for r in judged) > len(judged) / 2
+    # Only an answer without rows can differ from all references while it is one of the recorded ones itself.
+    assert {r.status for r in judged} == {"ok"}
