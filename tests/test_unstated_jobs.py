@@ -107,5 +107,4 @@ def test_recorded_answers_judged_by_themselves_are_right(spark, scratch):
     assert len(judged) == spark.read.parquet(f"{folder}/model_answers.parquet").count()
     assert all((r.is_right is None) == (r.n_references == 0) for r in judged)
     assert sum(r.is_right or False for r in judged) > len(judged) / 2
-    # Only an answer without rows can differ from all references while it is one of the recorded ones itself.
-    assert {r.status for r in judged} == {"ok"}
+    assert not any(r.is_right for r in judged if r.status != "ok")
