@@ -10,7 +10,7 @@ import pytest
 
 from pricelake.config import WAREHOUSE_CONF
 from pricelake.operators import monthly
-from pricelake.plans import ledgers, prices
+from pricelake.plans import ledgers, prices, quality
 from tests.conftest import data_dir
 
 
@@ -93,11 +93,22 @@ def test_hashed_vectors_take_tokens_once_per_text(spark):
 
 
 def test_snapshot_comparison_reads_the_lines_once(spark):
-    from pricelake.plans import quality
-
     source = data_dir("sf0.01")
     for job in (quality.snapshot_diff, quality.flagged_diff_rows, quality.qc_summary, quality.qc_failure_ledger,
                 quality.ticker_diff_report, quality.restatement_rate_by_market, quality.drop_stale_tickers,
                 quality.require_min_history, quality.monthly_gaps, quality.monthly_coverage_history,
                 prices.join_daily_monthly, prices.month_end_close_with_change):
         assert job(spark, source)._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+
+
+LINE_JOBS = (
+    prices.duplicate_bar_audit,
+)
+
+
+@pytest.mark.parametrize("job", LINE_JOBS, ids=lambda job: job.__name__)
+def test_lines_are_dealt_out_before_they_are_sorted(spark, job):
+    """A task that reads a file sorts and groups nothing, so its memory does not grow with the file."""
+    before_shuffle = _plan(job(spark, data_dir("sf0.01"))).rpartition("Exchange hashpartitioning(")[2]
+    assert "Scan parquet" in before_shuffle or "FileScan parquet" in before_shuffle
+    assert "Aggregate" not in before_shuffle and "Sort" not in before_shuffle
