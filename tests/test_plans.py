@@ -104,6 +104,7 @@ def test_snapshot_comparison_reads_the_lines_once(spark):
 LINE_JOBS = (
     prices.duplicate_bar_audit,
     prices.market_monthly_breadth,
+    prices.month_end_close_with_change,
 )
 
 
