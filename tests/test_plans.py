@@ -105,6 +105,7 @@ LINE_JOBS = (
     prices.duplicate_bar_audit,
     prices.market_monthly_breadth,
     prices.month_end_close_with_change,
+    quality.monthly_coverage_history,
 )
 
 
