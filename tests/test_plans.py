@@ -106,6 +106,7 @@ LINE_JOBS = (
     prices.market_monthly_breadth,
     prices.month_end_close_with_change,
     quality.monthly_coverage_history,
+    quality.monthly_gaps,
 )
 
 
