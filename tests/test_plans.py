@@ -107,6 +107,7 @@ LINE_JOBS = (
     prices.month_end_close_with_change,
     quality.monthly_coverage_history,
     quality.monthly_gaps,
+    prices.peak_row,
 )
 
 
