@@ -108,6 +108,7 @@ LINE_JOBS = (
     quality.monthly_coverage_history,
     quality.monthly_gaps,
     prices.peak_row,
+    quality.require_min_history,
 )
 
 
