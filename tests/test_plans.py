@@ -109,6 +109,7 @@ LINE_JOBS = (
     quality.monthly_gaps,
     prices.peak_row,
     quality.require_min_history,
+    prices.approx_distinct_tickers,
 )
 
 
