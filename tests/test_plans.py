@@ -110,6 +110,7 @@ LINE_JOBS = (
     prices.peak_row,
     quality.require_min_history,
     prices.approx_distinct_tickers,
+    prices.approx_return_quantiles,
 )
 
 
