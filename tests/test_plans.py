@@ -111,6 +111,7 @@ LINE_JOBS = (
     quality.require_min_history,
     prices.approx_distinct_tickers,
     prices.approx_return_quantiles,
+    prices.market_month_leaderboard,
 )
 
 
