@@ -112,6 +112,7 @@ LINE_JOBS = (
     prices.approx_distinct_tickers,
     prices.approx_return_quantiles,
     prices.market_month_leaderboard,
+    prices.momentum_backtest,
 )
 
 
