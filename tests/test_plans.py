@@ -113,6 +113,7 @@ LINE_JOBS = (
     prices.approx_return_quantiles,
     prices.market_month_leaderboard,
     prices.momentum_backtest,
+    prices.monthly_volume_peak,
 )
 
 
