@@ -114,6 +114,7 @@ LINE_JOBS = (
     prices.market_month_leaderboard,
     prices.momentum_backtest,
     prices.monthly_volume_peak,
+    quality.month_end_asof,
 )
 
 
