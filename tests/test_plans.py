@@ -115,6 +115,7 @@ LINE_JOBS = (
     prices.momentum_backtest,
     prices.monthly_volume_peak,
     quality.month_end_asof,
+    quality.month_end_last_valid,
 )
 
 
