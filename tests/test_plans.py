@@ -116,6 +116,7 @@ LINE_JOBS = (
     prices.monthly_volume_peak,
     quality.month_end_asof,
     quality.month_end_last_valid,
+    prices.column_peaks,
 )
 
 
