@@ -117,6 +117,7 @@ LINE_JOBS = (
     quality.month_end_asof,
     quality.month_end_last_valid,
     prices.column_peaks,
+    prices.join_daily_monthly,
 )
 
 
