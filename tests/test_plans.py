@@ -118,6 +118,7 @@ LINE_JOBS = (
     quality.month_end_last_valid,
     prices.column_peaks,
     prices.join_daily_monthly,
+    prices.latest_n_daily,
 )
 
 
