@@ -119,6 +119,7 @@ LINE_JOBS = (
     prices.column_peaks,
     prices.join_daily_monthly,
     prices.latest_n_daily,
+    prices.latest_n_monthly,
 )
 
 
