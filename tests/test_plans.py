@@ -129,3 +129,12 @@ def test_lines_are_dealt_out_before_they_are_sorted(spark, job):
     before_shuffle = _plan(job(spark, data_dir("sf0.01"))).rpartition("Exchange hashpartitioning(")[2]
     assert "Scan parquet" in before_shuffle or "FileScan parquet" in before_shuffle
     assert "Aggregate" not in before_shuffle and "Sort" not in before_shuffle
+
+
+def test_headline_ranking_deals_no_lines_out_by_ticker(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if no table were small enough by its estimate
+    try:
+        plan = _plan(prices.ranking_data(spark, data_dir("sf0.01")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
