@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import uuid
 
+from pricelake.operators import answers
 from pricelake.operators.answers import RESULT_SCHEMA, answer_accuracy, answer_rows, answer_session, run_answers, runnable_answers
 from pricelake.operators.charts import answer_charts
 from pricelake.operators.monthly import peak_row, select_prices
@@ -34,6 +35,39 @@ def test_answers_run_whole(spark):
     assert status[5] == status[3]
 
 
+def test_queries_of_one_kind_run_together(spark, monkeypatch):
+    """Many queries that differ in the values they compare with take few writes and give what each gives alone."""
+    session = answer_session(spark)
+    session.sql("SELECT concat('T', id % 30) AS ticker, date_add(date'2020-01-01', CAST(id AS INT)) AS date, id % 7 AS n FROM range(0, 900, 1, 1)").createOrReplaceTempView("prices")
+    kinds = [
+        "SELECT date, ticker FROM prices WHERE ticker = 'T{0}' -- it's = 'x'\nORDER BY date DESC LIMIT 3",
+        "SELECT count(*), max(date), ' = ''T1''' AS note FROM prices WHERE ticker = 'T{0}' AND YEAR(date) = 2021",
+        "WITH last AS (SELECT max(date) AS date FROM prices WHERE ticker = 'T{0}') SELECT p.* FROM prices p JOIN last ON p.date = last.date;",
+        "SELECT ticker, n FROM prices WHERE ticker IN ('T{0}', 'T3') AND n >= 5 ORDER BY 2, ticker, date LIMIT 4",
+        "SELECT ticker = 'T{0}', n FROM prices WHERE date = DATE '2020-01-{0}'",
+        "SELECT ticker FROM prices WHERE n = 2 AND ticker = 'T{0}' ORDER BY date",
+        "SELECT nope FROM prices WHERE ticker = 'T{0}'",
+    ]
+    queries = [kind.format(n) for kind in kinds for n in range(10, 20)] + [f"SELECT n FROM prices WHERE date = '{day}'" for day in ["no day"] + [f"2020-02-{n}" for n in range(10, 28)]]
+    asked = session.createDataFrame([(q, True) for q in queries], "sql string, is_query boolean")
+
+    def results() -> tuple[dict, int]:
+        writes: list = []
+        run_answers(session, asked, lambda df, part: writes.append(df.collect()))
+        found: dict = {}
+        for r in sorted((r for rows in writes for r in rows), key=lambda r: -1 if r.position is None else r.position):
+            found.setdefault(r.sql, []).append((r.status, r.error and r.error[:60], r.row_json, r.cells))
+        return found, len(writes)
+
+    together, n_together = results()
+    monkeypatch.setattr(answers, "TOGETHER", len(queries) + 1)
+    alone, n_alone = results()
+    ordered = [q for q in queries if "ORDER BY" in q]
+    assert [together[q] for q in ordered] == [alone[q] for q in ordered]
+    assert {q: sorted(map(str, rows)) for q, rows in together.items()} == {q: sorted(map(str, rows)) for q, rows in alone.items()}
+    assert len(alone) == len(queries) and alone[queries[-19]][0][0] == "error" and n_together < n_alone - 30
+
+
 def test_answers_read_registered_tables_only(spark, scratch):
     path = f"{scratch}/secret-{uuid.uuid4().hex}"
     spark.range(3).write.parquet(path)
