@@ -30,14 +30,14 @@ def empty_warehouse(spark, scratch):
 def test_reports_read_the_published_table_until_lines_change(spark, scratch):
     source = os.path.join(scratch, "changing-lines")
     os.makedirs(source)
-    shutil.copy(f"{data_dir('odd')}/price_bars.parquet", source)
+    shutil.copyfile(f"{data_dir('odd')}/price_bars.parquet", f"{source}/price_bars.parquet")
     jobs = (prices.market_month_leaderboard, prices.top_movers, prices.select_prices, prices.join_daily_monthly)
     from_lines = [sorted(map(str, job(spark, source).collect())) for job in jobs]
     prices.load_stock_data(spark, source)
     for job, expected in zip(jobs, from_lines):
         assert all("/stock_data/" in file for file in job(spark, source).inputFiles())
         assert sorted(map(str, job(spark, source).collect())) == expected
-    shutil.copy(f"{data_dir('sf0.01')}/price_bars.parquet", source)
+    shutil.copyfile(f"{data_dir('sf0.01')}/price_bars.parquet", f"{source}/price_bars.parquet")
     assert all("price_bars" in file for file in prices.market_month_leaderboard(spark, source).inputFiles())
 
 
