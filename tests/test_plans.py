@@ -131,6 +131,21 @@ def test_lines_are_dealt_out_before_they_are_sorted(spark, job):
     assert "Aggregate" not in before_shuffle and "Sort" not in before_shuffle
 
 
+MONTH_REDUCTIONS = (
+    monthly.build_monthly_change,
+)
+
+
+@pytest.mark.parametrize("reduce", MONTH_REDUCTIONS, ids=lambda reduce: reduce.__name__)
+def test_daily_rows_are_reduced_to_months_without_sorting(spark, scratch, reduce):
+    """A task that reads the published daily table keeps a row a month, not all rows of its files."""
+    path = f"{scratch}/daily-{uuid.uuid4().hex}"
+    spark.sql("SELECT 'A' AS ticker, date'2020-01-01' AS date, 'TSX' AS country, 1D AS open, 1D AS high, 1D AS low, 1D AS close, 1D AS adj_close, 1L AS volume").write.parquet(path)
+    before_shuffle = _plan(reduce(spark.read.parquet(path))).rpartition("Exchange hashpartitioning(")[2]
+    assert "HashAggregate" in before_shuffle
+    assert "Sort" not in before_shuffle and "ObjectHashAggregate" not in before_shuffle
+
+
 def test_headline_ranking_deals_no_lines_out_by_ticker(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if no table were small enough by its estimate
     try:
