@@ -133,6 +133,7 @@ def test_lines_are_dealt_out_before_they_are_sorted(spark, job):
 
 MONTH_REDUCTIONS = (
     monthly.build_monthly_change,
+    monthly.monthly_volume_peak,
 )
 
 
