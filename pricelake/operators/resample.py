@@ -10,6 +10,8 @@ Two month-end reductions exist because the feeds differ:
 
 Neither builds monthly highs, lows or volume totals: one day's bar is copied.
 All per-ticker windows run over month rows, at most one per month of history.
+The month ends reduce daily rows with numbers and dates only, for which Spark keeps a
+hash table of months; with a text or struct among the values it would sort all rows.
 """
 
 from __future__ import annotations
@@ -31,9 +33,9 @@ def month_end_last_valid(bars: DataFrame) -> DataFrame:
     last = (
         bars.where(F.col("close").isNotNull())
         .groupBy("country", "ticker", month_start("date").alias("m"))
-        .agg(F.max_by(F.struct(*PRICE_COLUMNS), F.col("date")).alias("b"))
+        .agg(*[F.max_by(c, "date").alias(c) for c in PRICE_COLUMNS])
     )
-    return last.select("country", "ticker", F.last_day("m").alias("date"), *[F.col(f"b.{c}").alias(c) for c in PRICE_COLUMNS])
+    return last.select("country", "ticker", F.last_day("m").alias("date"), *PRICE_COLUMNS)
 
 
 def month_end_asof(bars: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import uuid
 import pytest
 
 from pricelake.config import WAREHOUSE_CONF
-from pricelake.operators import monthly
+from pricelake.operators import monthly, resample
 from pricelake.plans import ledgers, prices, quality
 from tests.conftest import data_dir
 
@@ -134,6 +134,7 @@ def test_lines_are_dealt_out_before_they_are_sorted(spark, job):
 MONTH_REDUCTIONS = (
     monthly.build_monthly_change,
     monthly.monthly_volume_peak,
+    resample.month_end_last_valid,
 )
 
 
