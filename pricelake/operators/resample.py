@@ -46,7 +46,10 @@ def month_end_asof(bars: DataFrame) -> DataFrame:
     by ``explode(sequence(...))`` from this month's bar. A final month whose
     last bar falls before its month end gives no row.
     """
-    months = bars.groupBy("ticker", month_start("date").alias("m")).agg(
+    in_market = bars.groupBy("ticker", "country", month_start("date").alias("m")).agg(
+        F.max("date").alias("date"), *[F.max_by(c, "date").alias(c) for c in PRICE_COLUMNS]
+    )
+    months = in_market.groupBy("ticker", "m").agg(
         F.max_by(F.struct("date", "country", *PRICE_COLUMNS), F.col("date")).alias("b")
     )
     w = Window.partitionBy("ticker").orderBy("m")

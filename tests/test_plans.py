@@ -135,6 +135,7 @@ MONTH_REDUCTIONS = (
     monthly.build_monthly_change,
     monthly.monthly_volume_peak,
     resample.month_end_last_valid,
+    resample.month_end_asof,
 )
 
 
