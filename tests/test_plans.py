@@ -131,6 +131,11 @@ def test_lines_are_dealt_out_before_they_are_sorted(spark, job):
     assert "Aggregate" not in before_shuffle and "Sort" not in before_shuffle
 
 
+def test_dates_are_read_without_a_pattern(spark):
+    """All are written alike; with a pattern, parsing the lines takes a third longer."""
+    assert "gettimestamp" not in _plan(prices.stock_data(spark, data_dir("sf0.01")))
+
+
 MONTH_REDUCTIONS = (
     monthly.build_monthly_change,
     monthly.monthly_volume_peak,
