@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
 import shutil
 import uuid
 
 import pytest
 
 from pricelake.config import WAREHOUSE_CONF
+from pricelake.functions import shuffles
 from pricelake.operators import monthly, resample
 from pricelake.plans import ledgers, prices, quality
 from tests.conftest import data_dir
@@ -131,6 +133,29 @@ def test_lines_are_dealt_out_before_they_are_sorted(spark, job):
     assert "Aggregate" not in before_shuffle and "Sort" not in before_shuffle
 
 
+# Jobs whose tasks hold as much of a large table as of a small one.
+STEADY_JOBS = (
+    prices.market_monthly_breadth,
+)
+
+
+@pytest.mark.parametrize("job", STEADY_JOBS, ids=lambda job: job.__name__)
+def test_larger_tables_are_dealt_out_to_more_parts(spark, monkeypatch, job):
+    """Rows are sorted by day, and by ticker where a job needs daily rows in order, in parts that follow the table's size."""
+    monkeypatch.setattr(shuffles, "PART_BYTES", 5_000)
+    plan = _plan(job(spark, data_dir("sf0.01")))
+    parts = [int(n) for n in re.findall(r"Exchange hashpartitioning\(ticker#\d+, date#\d+, (\d+)\)", plan)]
+    if job in (quality.require_min_history, prices.column_peaks, prices.join_daily_monthly, prices.latest_n_daily):
+        parts += [int(n) for n in re.findall(r"Exchange hashpartitioning\(ticker#\d+, (\d+)\)", plan)] or [0]
+    assert parts and min(parts) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_few_rows_and_rows_of_unknown_number_are_left_to_spark(spark):
+    few = spark.read.parquet(f"{data_dir('sf0.01')}/price_bars.parquet")
+    assert shuffles.part_count(few) is None
+    assert shuffles.part_count(spark.createDataFrame(few.limit(1).rdd, few.schema)) is None
+
+
 def test_dates_are_read_without_a_pattern(spark):
     """All are written alike; with a pattern, parsing the lines takes a third longer."""
     assert "gettimestamp" not in _plan(prices.stock_data(spark, data_dir("sf0.01")))
