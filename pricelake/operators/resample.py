@@ -88,10 +88,12 @@ def monthly_gaps(bars: DataFrame) -> DataFrame:
     """Calendar months strictly inside each ticker's history with no bar at all.
 
     A bar with a NULL close still counts. ``country`` is that of the ticker's
-    latest bar. A ticker's months are gathered in one row: one entry a month of history.
+    latest bar. Daily rows are reduced to months by market first; then a ticker's months are
+    gathered in one row: one entry a month of history.
     """
-    months = bars.groupBy("ticker").agg(
-        F.collect_set(month_start("date")).alias("present"),
+    in_market = bars.groupBy("ticker", "country", month_start("date").alias("m")).agg(F.max("date").alias("date"))
+    months = in_market.groupBy("ticker").agg(
+        F.collect_set("m").alias("present"),
         F.max_by("country", "date").alias("country"),
     )
     all_months = F.sequence(F.array_min("present"), F.array_max("present"), F.expr("INTERVAL 1 MONTH"))

@@ -138,6 +138,7 @@ STEADY_JOBS = (
     prices.market_monthly_breadth,
     quality.monthly_coverage_history,
     prices.month_end_close_with_change,
+    quality.monthly_gaps,
 )
 
 
@@ -158,6 +159,13 @@ def test_few_rows_and_rows_of_unknown_number_are_left_to_spark(spark):
     assert shuffles.part_count(spark.createDataFrame(few.limit(1).rdd, few.schema)) is None
 
 
+def test_tickers_gaps_sort_no_daily_rows(spark, scratch):
+    path = f"{scratch}/daily-{uuid.uuid4().hex}"
+    spark.sql("SELECT 'A' AS ticker, date'2020-01-01' AS date, 'TSX' AS country").write.parquet(path)
+    before_shuffle = _plan(resample.monthly_gaps(spark.read.parquet(path))).rpartition("Exchange hashpartitioning(")[2]
+    assert "HashAggregate" in before_shuffle and "ObjectHashAggregate" not in before_shuffle and "Sort" not in before_shuffle
+
+
 def test_dates_are_read_without_a_pattern(spark):
     """All are written alike; with a pattern, parsing the lines takes a third longer."""
     assert "gettimestamp" not in _plan(prices.stock_data(spark, data_dir("sf0.01")))
