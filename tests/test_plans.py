@@ -139,6 +139,7 @@ STEADY_JOBS = (
     quality.monthly_coverage_history,
     prices.month_end_close_with_change,
     quality.monthly_gaps,
+    prices.peak_row,
 )
 
 
