@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from pricelake.config import HISTORY_START, cutoff_for
 from pricelake.functions.columns import month_start
+from pricelake.functions.shuffles import deal_out
 from pricelake.operators.load import PRICE_COLUMNS, STOCK_DATA_COLUMNS
 
 MONTH_END_COLUMNS = ("country", "ticker", "date") + PRICE_COLUMNS
@@ -81,7 +82,7 @@ def clip_history(bars: DataFrame, as_of: dt.date, start: dt.date = HISTORY_START
 def require_min_history(bars: DataFrame, min_rows: int = 2) -> DataFrame:
     """Drop tickers with fewer than ``min_rows`` bars."""
     n = F.count(F.lit(1)).over(Window.partitionBy("ticker"))
-    return bars.withColumn("n", n).where(F.col("n") >= min_rows).select(*STOCK_DATA_COLUMNS)
+    return deal_out(bars, "ticker").withColumn("n", n).where(F.col("n") >= min_rows).select(*STOCK_DATA_COLUMNS)
 
 
 def monthly_gaps(bars: DataFrame) -> DataFrame:
