@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions.columns import month_start
+from pricelake.functions.shuffles import deal_out
 from pricelake.operators.load import LOAD_ORDER, PRICE_COLUMNS, STOCK_DATA_SQL, VALID_BARS_SQL
 from pricelake.operators.monthly import MONTHLY_CHANGE_FROM_STOCK_DATA_SQL, monthly_change_columns
 
@@ -26,7 +27,7 @@ def mark_month_ends(bars: DataFrame) -> DataFrame:
     in_month = Window.partitionBy("ticker", "month_start_date")
     before = Window.partitionBy("ticker").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
     last = F.max(F.when(F.col("close").isNotNull(), F.col("date"))).over(in_month)
-    marked = bars.repartition("ticker").withColumn("month_start_date", month_start("date")).withColumn("monthly_close", F.when(F.col("date") == last, F.col("close")))
+    marked = deal_out(bars, "ticker").withColumn("month_start_date", month_start("date")).withColumn("monthly_close", F.when(F.col("date") == last, F.col("close")))
     prev = F.when(F.col("monthly_close").isNotNull(), F.last("monthly_close", ignorenulls=True).over(before))
     return marked.withColumn("prev_monthly_close", prev).select("*", *monthly_change_columns())
 
